@@ -1,0 +1,20 @@
+"""Join helpers: broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension side is broadcast only if it has at most this many rows.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+
+    The check runs a bounded count (it stops reading after ``max_rows + 1``
+    rows).  A larger side is returned unchanged and joins by shuffle, with
+    adaptive execution free to re-plan it.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
