@@ -81,7 +81,7 @@ def decode_responses(final: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     parsed = F.try_parse_json(body)
-    ok_status = F.col("http_status") == 200
+    ok_status = F.coalesce(F.col("http_status") == 200, F.lit(False))
     df = final.withColumn("_v", F.when(ok_status, parsed))
     results = vget(F.col("_v"), "$.results")
     results_arr = F.try_variant_get(F.col("_v"), "$.results", "array<variant>")
