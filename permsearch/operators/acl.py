@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from permsearch.functions.arrays import explode_rows
 from permsearch.functions.joins import bounded_broadcast
 from permsearch.functions.text import strip_ws
 from permsearch.operators.corpus import DOC_KEY, current_versions
@@ -22,8 +23,8 @@ def build_acl_index(docs: DataFrame) -> DataFrame:
     after the version resolution.
     """
     cur = current_versions(docs, ["doc_key", "allowed", "updated_ts"])
-    return cur.select(F.explode(F.array_distinct(F.filter("allowed", lambda x: x.isNotNull())))
-                      .alias("principal"), *DOC_KEY)
+    return explode_rows(cur, DOC_KEY, F.array_distinct(F.filter("allowed", lambda x: x.isNotNull())),
+                        "principal").select("principal", *DOC_KEY)
 
 
 def hit_datastore(name_col: str = "name"):
@@ -84,7 +85,7 @@ def acl_entry_anomalies(principals: DataFrame, docs: DataFrame) -> DataFrame:
         F.array_distinct(F.filter("allowed", lambda x: x.isNotNull())),
         lambda e: F.struct(e.alias("entry"), F.size(F.filter("allowed", lambda x: x == e))
                            .cast("int").alias("n_occurrences"))).alias("entries"))
-    entries = per_doc.select(*DOC_KEY, F.explode("entries").alias("x")).select(*DOC_KEY, "x.*")
+    entries = explode_rows(per_doc, DOC_KEY, "entries", "x").select(*DOC_KEY, "x.*")
     names = principals.select("principal").where(F.col("principal").isNotNull()).distinct()
     exact = bounded_broadcast(names.select(F.col("principal").alias("entry"), F.lit(True).alias("is_known")))
     padded = bounded_broadcast(names.select(F.col("principal").alias("stripped"), F.lit(True).alias("is_padded")))

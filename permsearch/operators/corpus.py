@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from permsearch.functions.arrays import explode_rows
 from permsearch.functions.text import is_blank
 
 DOC_KEY = ["datastore_id", "doc_id"]
@@ -193,5 +194,5 @@ def acl_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
     changed = F.concat(
         F.transform(F.array_except(n, o), lambda p: F.struct(p.alias("principal"), F.lit("granted").alias("change"))),
         F.transform(F.array_except(o, n), lambda p: F.struct(p.alias("principal"), F.lit("revoked").alias("change"))))
-    return (j.select(*DOC_KEY, F.explode(changed).alias("c"))
+    return (explode_rows(j, DOC_KEY, changed, "c")
             .select(*DOC_KEY, "c.principal", "c.change"))

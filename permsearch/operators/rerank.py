@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from permsearch.functions.arrays import posexplode_rows
 from permsearch.functions.text import count_occurrences, strip_ws, ws_split
 
 Scorer = Callable[[Column, Column, Column], Column]
@@ -92,7 +93,7 @@ def rank_in_row(cands: Column, query: Column, scorer: Scorer) -> Column:
 
 def explode_ranked(df: DataFrame, key: str, ranked: str) -> DataFrame:
     """One row per ranked candidate: ``key``, new ``pos``, ``orig_pos``, ``score``."""
-    return (df.select(key, F.posexplode(ranked).alias("i", "r"))
+    return (posexplode_rows(df, [key], ranked, "i", "r")
             .select(key, (F.col("i") + 1).cast("int").alias("pos"),
                     F.col("r.c.pos").cast("int").alias("orig_pos"),
                     (F.col("r.score") + F.lit(0.0)).alias("score")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from permsearch.functions.arrays import explode_rows
 from permsearch.functions.text import is_blank
 from permsearch.functions.variants import (first_object, is_json_null, is_object, json_kind,
                                            truthy, truthy_text, vget)
@@ -86,28 +87,30 @@ def decode_responses(final: DataFrame) -> DataFrame:
     results = vget(F.col("_v"), "$.results")
     results_arr = F.try_variant_get(F.col("_v"), "$.results", "array<variant>")
     df = df.withColumn("_arr", results_arr)
+    # One pass over the entries computes their shape flags; the array is then
+    # read by several columns, so it is evaluated once per response.
+    df = df.withColumn("_ents", F.transform(F.col("_arr"), lambda e, i: F.struct(
+        e.alias("e"), (i + 1).alias("i"), is_object(e).alias("o"), is_bad_hit(e).alias("bad"))))
     error = (F.when(~ok_status, F.lit(None).cast("string"))
              .when(body.isNull(), F.lit("no_body"))
              .when(F.col("_v").isNull(), F.lit("not_json"))
              .when(json_kind(body) != F.lit("{"), F.lit("not_object"))
              .when(F.col("_arr").isNull() & ~is_json_null(results), F.lit("bad_results"))
-             .when(F.exists(F.col("_arr"), is_bad_hit), F.lit("bad_hit")))
+             .when(F.exists(F.col("_ents"), lambda x: x["bad"]), F.lit("bad_hit")))
     df = df.withColumn("decode_error", error)
-    entries = F.transform(F.col("_arr"), lambda e, i: F.struct(e.alias("e"), (i + 1).alias("i")))
-    objects = F.filter(entries, lambda x: is_object(x["e"]))
+    objects = F.filter(F.col("_ents"), lambda x: x["o"])
     hits = F.transform(objects, lambda x: hit_struct(x["e"], x["i"]))
     clean = ok_status & F.col("decode_error").isNull()
     return (df.withColumn("n_entries", F.when(clean, F.coalesce(F.size("_arr"), F.lit(0))))
             .withColumn("hits", F.when(clean & F.col("_arr").isNotNull(), hits))
             .withColumn("n_objects", F.size(F.coalesce(F.col("hits"), F.array())))
-            .drop("_v", "_arr"))
+            .drop("_v", "_arr", "_ents"))
 
 
 def explode_hits(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per decoded hit: ``request_id``, ``pos`` and the hit fields."""
     keep = keep or []
-    return (decoded.where(F.col("hits").isNotNull())
-            .select("request_id", *keep, F.explode("hits").alias("h"))
+    return (explode_rows(decoded, ["request_id", *keep], "hits", "h")
             .select("request_id", *keep, "h.*"))
 
 

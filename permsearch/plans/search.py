@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from permsearch.functions.arrays import explode_rows
 from permsearch.functions.text import distinct_terms
 from permsearch.operators.corpus import DOC_KEY, current_versions
 from permsearch.operators.passages import add_passages
@@ -32,9 +33,8 @@ def search_context(requests: DataFrame, docs: DataFrame, datastores: DataFrame):
     """
     prepared = routes_per_request(prepare_requests(requests), datastores)
     current = current_versions(docs, CORPUS_FIELDS)
-    routed = (prepared.where(F.col("valid") & F.col("principal").isNotNull())
-              .select("request_id", "principal", "clean_query",
-                      F.explode("datastore_ids").alias("datastore_id")))
+    routed = explode_rows(prepared.where(F.col("valid") & F.col("principal").isNotNull()),
+                          ["request_id", "principal", "clean_query"], "datastore_ids", "datastore_id")
     return prepared, current, routed
 
 

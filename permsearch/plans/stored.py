@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from permsearch.functions.arrays import explode_rows
 from permsearch.functions.text import collapse_ws
 from permsearch.operators.render import render_hits, render_renumbered, summarize_hits
 from permsearch.operators.requests import prepare_requests
@@ -74,7 +75,8 @@ def rerank_top_changes(requests: DataFrame, responses: DataFrame) -> DataFrame:
                                       F.lit(1))["c"]["pos"].alias("top_pos"))
             for name, fn in RERANKERS.items()]
     service = F.array_min(F.transform("hits", lambda h: h["pos"]))
-    return (c.select("request_id", service.alias("service_pos"), F.explode(F.array(*tops)).alias("t"))
+    return (explode_rows(c.withColumn("service_pos", service), ["request_id", "service_pos"],
+                         F.array(*tops), "t")
             .select("request_id", "t.ranker", F.col("service_pos").cast("int"),
                     F.col("t.top_pos").cast("int").alias("top_pos"),
                     (F.col("t.top_pos") != F.col("service_pos")).alias("changed")))
