@@ -111,3 +111,18 @@ def best_by_score(items: Column, score) -> Column:
     init = F.struct(F.lit(-1).alias("s"), F.lit(-1).alias("i"))
     return F.aggregate(scored, init,
                        lambda acc, x: F.when(x["s"] > acc["s"], x).otherwise(acc))
+
+
+def _sql_ws() -> str:
+    return " || ".join(f"chr({ord(c)})" for c in WS_CHARS)
+
+
+# The whitespace set as a SQL string expression, for reference queries.
+WS_SQL = _sql_ws()
+
+
+def region_sql(expr: str) -> str:
+    """``region_of`` as a SQL CASE expression."""
+    loc = f"lower(trim({expr}, {WS_SQL}))"
+    return (f"CASE WHEN {loc} IN ('us', 'us-central1', 'us-east1', 'us-west1') THEN 'us' "
+            f"WHEN {loc} IN ('eu', 'europe-west1', 'europe-west3') THEN 'eu' ELSE {loc} END")

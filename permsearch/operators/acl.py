@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from permsearch.functions.arrays import explode_rows
 from permsearch.functions.joins import bounded_broadcast
-from permsearch.functions.text import strip_ws
+from permsearch.functions.text import WS_SQL, strip_ws
 from permsearch.operators.corpus import DOC_KEY, current_versions
 
 
@@ -103,3 +103,36 @@ def acl_entry_anomalies(principals: DataFrame, docs: DataFrame) -> DataFrame:
         *DOC_KEY, F.lit(None).cast("string").alias("entry"), F.lit("no_acl").alias("kind"),
         F.lit(1).cast("int").alias("n_occurrences"))
     return anomalies.unionByName(closed)
+
+
+# Reference SQL (DuckDB) for the permission jobs.
+_CURRENT = """cur AS (SELECT * FROM docs QUALIFY row_number() OVER (
+          PARTITION BY datastore_id, doc_id ORDER BY updated_ts DESC, doc_key DESC) = 1)"""
+
+BUILD_ACL_INDEX_SQL = f"""
+WITH {_CURRENT},
+g AS (SELECT DISTINCT unnest(allowed) AS principal, datastore_id, doc_id FROM cur)
+SELECT principal, datastore_id, doc_id FROM g WHERE principal IS NOT NULL
+"""
+
+VISIBLE_DOCS_PER_PRINCIPAL_SQL = f"""
+WITH {_CURRENT},
+g AS (SELECT DISTINCT unnest(allowed) AS principal, datastore_id, doc_id FROM cur)
+SELECT p.principal_id, g.datastore_id, count(*) AS n_docs
+FROM g JOIN principals p ON p.principal = g.principal
+GROUP BY p.principal_id, g.datastore_id
+"""
+
+ACL_ENTRY_ANOMALIES_SQL = f"""
+WITH {_CURRENT},
+e AS (SELECT datastore_id, doc_id, entry, CAST(count(*) AS INTEGER) AS n_occurrences
+      FROM (SELECT datastore_id, doc_id, unnest(allowed) AS entry FROM cur)
+      WHERE entry IS NOT NULL GROUP BY ALL)
+SELECT datastore_id, doc_id, entry,
+       CASE WHEN trim(entry, {WS_SQL}) IN (SELECT principal FROM principals) THEN 'padded'
+            WHEN lower(entry) IN (SELECT lower(principal) FROM principals) THEN 'case'
+            ELSE 'unknown' END AS kind, n_occurrences
+FROM e WHERE entry NOT IN (SELECT principal FROM principals WHERE principal IS NOT NULL)
+UNION ALL
+SELECT datastore_id, doc_id, NULL, 'no_acl', 1 FROM cur WHERE coalesce(len(allowed), 0) = 0
+"""

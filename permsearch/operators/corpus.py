@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permsearch.functions.arrays import explode_rows
-from permsearch.functions.text import is_blank
+from permsearch.functions.text import WS_SQL, is_blank
 
 DOC_KEY = ["datastore_id", "doc_id"]
 ALL_STAFF = "grp-all-staff@corp.example"
@@ -196,3 +196,86 @@ def acl_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
         F.transform(F.array_except(o, n), lambda p: F.struct(p.alias("principal"), F.lit("revoked").alias("change"))))
     return (explode_rows(j, DOC_KEY, changed, "c")
             .select(*DOC_KEY, "c.principal", "c.change"))
+
+
+# Reference SQL (DuckDB) for the corpus jobs.
+_CURRENT_DOCS = """
+cur AS (SELECT * FROM docs QUALIFY row_number() OVER (
+          PARTITION BY datastore_id, doc_id ORDER BY updated_ts DESC, doc_key DESC) = 1)"""
+
+CORPUS_LATEST_VERSIONS_SQL = """
+SELECT datastore_id, doc_id, arg_max(doc_key, (updated_ts, doc_key)) AS current_doc_key,
+       CAST(count(*) AS INTEGER) AS n_versions, min(updated_ts) AS first_updated_ts,
+       max(updated_ts) AS last_updated_ts
+FROM docs GROUP BY datastore_id, doc_id
+"""
+
+CORPUS_QUALITY_REPORT_SQL = f"""
+WITH {_CURRENT_DOCS}
+SELECT datastore_id, count(*) AS n_docs,
+       count(*) FILTER (WHERE coalesce(trim(title, {WS_SQL}), '') = '') AS n_no_title,
+       count(*) FILTER (WHERE length(title) > 150) AS n_long_title,
+       count(*) FILTER (WHERE coalesce(link, '') = '') AS n_no_link,
+       count(*) FILTER (WHERE coalesce(trim(body, {WS_SQL}), '') = '') AS n_no_body,
+       count(*) FILTER (WHERE len(list_filter(coalesce(allowed, []), lambda x: x IS NOT NULL)) = 0) AS n_closed
+FROM cur GROUP BY datastore_id
+"""
+
+_UPSERT_CTE = f"""
+WITH {_CURRENT_DOCS},
+w AS (SELECT * FROM doc_updates QUALIFY row_number() OVER (
+        PARTITION BY datastore_id, doc_id ORDER BY updated_ts DESC, update_id DESC) = 1),
+j AS (SELECT c.datastore_id AS c_ds, c.doc_id AS c_id, c.doc_key AS c_key, c.title AS c_title,
+             c.body AS c_body, c.allowed AS c_allowed, c.updated_ts AS c_ts, w.*,
+             w.update_id IS NOT NULL AND (c.doc_id IS NULL OR w.updated_ts > c.updated_ts) AS applies
+      FROM cur c FULL JOIN w ON c.datastore_id = w.datastore_id AND c.doc_id = w.doc_id),
+new AS (
+  SELECT CASE WHEN applies THEN coalesce(c_key, doc_key) ELSE c_key END AS doc_key,
+         coalesce(c_ds, datastore_id) AS datastore_id, coalesce(c_id, doc_id) AS doc_id,
+         CASE WHEN applies THEN title ELSE c_title END AS title,
+         CASE WHEN applies THEN body ELSE c_body END AS body,
+         CASE WHEN applies THEN allowed ELSE c_allowed END AS allowed,
+         CASE WHEN applies THEN updated_ts ELSE c_ts END AS updated_ts
+  FROM j WHERE NOT (applies AND op = 'delete'))"""
+
+UPSERT_CORPUS_SQL = _UPSERT_CTE + "\nSELECT * FROM new"
+
+QUARANTINE_STALE_UPDATES_SQL = f"""
+WITH {_CURRENT_DOCS},
+w AS (SELECT * FROM doc_updates QUALIFY row_number() OVER (
+        PARTITION BY datastore_id, doc_id ORDER BY updated_ts DESC, update_id DESC) = 1),
+per AS (SELECT update_id, any_value(datastore_id) AS datastore_id, any_value(doc_id) AS doc_id,
+               any_value(updated_ts) AS updated_ts, any_value(ingested_ts) AS ingested_ts,
+               CAST(count(*) AS INTEGER) AS n_copies
+        FROM doc_updates GROUP BY update_id)
+SELECT p.update_id, p.datastore_id, p.doc_id,
+       CASE WHEN p.update_id <> w.update_id THEN 'superseded' ELSE 'stale' END AS reason,
+       p.n_copies, (epoch_us(p.ingested_ts) - epoch_us(p.updated_ts)) > 86400000000 AS late
+FROM per p JOIN w ON p.datastore_id = w.datastore_id AND p.doc_id = w.doc_id
+LEFT JOIN cur c ON c.datastore_id = p.datastore_id AND c.doc_id = p.doc_id
+WHERE p.update_id <> w.update_id OR (c.doc_id IS NOT NULL AND NOT w.updated_ts > c.updated_ts)
+"""
+
+ACL_CHANGES_SQL = _UPSERT_CTE + """,
+o AS (SELECT DISTINCT datastore_id, doc_id, unnest(allowed) AS principal FROM cur),
+n AS (SELECT DISTINCT datastore_id, doc_id, unnest(allowed) AS principal FROM new)
+SELECT datastore_id, doc_id, principal, 'granted' AS change
+FROM (SELECT * FROM n WHERE principal IS NOT NULL EXCEPT SELECT * FROM o)
+UNION ALL
+SELECT datastore_id, doc_id, principal, 'revoked' AS change
+FROM (SELECT * FROM o WHERE principal IS NOT NULL EXCEPT SELECT * FROM n)
+"""
+
+BUILD_CORPUS_SQL = f"""
+WITH {_CURRENT_DOCS}
+SELECT datastore_id, doc_id, name, title, link, description, body,
+       list_sort(list_distinct(list_filter(coalesce(allowed, []), lambda x: x IS NOT NULL))) AS allowed_principals,
+       updated_ts, 'docs' AS source
+FROM cur
+UNION ALL
+SELECT 'tickets', ticket_key, ticket_key, summary, web_url, NULL, details,
+       list_sort(list_distinct(list_filter(list_concat([reporter], coalesce(watchers, []),
+           CASE WHEN visibility = 'public' THEN ['{ALL_STAFF}'] ELSE [] END), lambda x: x IS NOT NULL))),
+       updated_ts, 'tickets'
+FROM tickets
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permsearch.functions.text import cut, is_blank, strip_ws
+from permsearch.functions.text import WS_SQL, cut, is_blank, strip_ws
 
 MAX_QUERY_CHARS = 500
 AUTH_KEY = "enterprise_oauth"
@@ -66,3 +66,26 @@ def prepare_requests(requests: DataFrame, auth_key: str = AUTH_KEY,
     return (dedupe_requests(requests)
             .transform(clean_queries)
             .transform(lambda df: resolve_principals(df, auth_key, service_principal)))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the request jobs.
+_DISTINCT_REQUESTS = "SELECT DISTINCT ON (request_id) * FROM search_requests"
+
+DEDUPE_REQUESTS_SQL = _DISTINCT_REQUESTS
+
+CLEAN_QUERIES_SQL = f"""
+SELECT request_id,
+       coalesce(trim(query, {WS_SQL}) <> '', false) AS valid,
+       CASE WHEN trim(query, {WS_SQL}) <> '' THEN substr(trim(query, {WS_SQL}), 1, 500) END AS clean_query
+FROM ({_DISTINCT_REQUESTS})
+"""
+
+RESOLVE_PRINCIPALS_SQL = f"""
+WITH r AS (SELECT request_id, allow_fallback,
+                  session_state['{AUTH_KEY}'] AS tok FROM ({_DISTINCT_REQUESTS}))
+SELECT request_id,
+       CASE WHEN tok <> '' THEN tok WHEN allow_fallback THEN '{SERVICE_PRINCIPAL}' END AS principal,
+       CASE WHEN tok <> '' THEN 'session' WHEN allow_fallback THEN 'service' END AS source,
+       CASE WHEN tok <> '' OR allow_fallback THEN NULL ELSE 'AUTH_REQUIRED' END AS status
+FROM r
+"""

@@ -227,3 +227,16 @@ def pack_responses(requests: DataFrame, hits: DataFrame) -> DataFrame:
 
 def blank_query(c: Column) -> Column:
     return is_blank(c)
+
+
+# Reference SQL (DuckDB) for the final attempt of each request.
+LATEST_RESPONSE_ATTEMPT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM search_responses),
+x AS (SELECT *, count(*) OVER w AS n_attempts,
+             max(CASE WHEN attempt = 1 THEN http_status END) OVER w AS first_status,
+             row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC) AS rn
+      FROM r WINDOW w AS (PARTITION BY request_id))
+SELECT request_id, attempt, CAST(n_attempts AS INTEGER) AS n_attempts, first_status, http_status,
+       error_kind, received_ts
+FROM x WHERE rn = 1
+"""

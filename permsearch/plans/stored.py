@@ -131,3 +131,14 @@ def fallback_identity_usage(requests: DataFrame) -> DataFrame:
     return (p.groupBy(utc_day("ts").alias("day"), outcome.alias("outcome"))
             .agg(F.count(F.lit(1)).alias("n_requests"),
                  F.count_if(F.coalesce(F.col("allow_fallback"), F.lit(False))).alias("n_fallback_allowed")))
+
+
+# Reference SQL (DuckDB) for the identity usage report.
+FALLBACK_IDENTITY_USAGE_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM search_requests),
+x AS (SELECT *, session_state['enterprise_oauth'] AS tok FROM r)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       CASE WHEN tok <> '' THEN 'session' WHEN allow_fallback THEN 'service' ELSE 'AUTH_REQUIRED' END AS outcome,
+       count(*) AS n_requests, count(*) FILTER (WHERE allow_fallback) AS n_fallback_allowed
+FROM x GROUP BY ALL
+"""
