@@ -270,18 +270,22 @@ def _search_inputs(spark, tables_dir):
             _t(spark, tables_dir, "datastores"))
 
 
+def _search_context(spark, tables_dir):
+    return search_plan.search_context(*_search_inputs(spark, tables_dir))
+
+
 def retrieve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepared, current, routed = search_plan.search_context(*_search_inputs(spark, tables_dir))
+    prepared, current, routed = _search_context(spark, tables_dir)
     return retr_ops.retrieve(routed, retr_ops.build_term_index(current), current)
 
 
 def correct_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepared, current, routed = search_plan.search_context(*_search_inputs(spark, tables_dir))
+    prepared, current, routed = _search_context(spark, tables_dir)
     return retr_ops.correct_queries(routed, retr_ops.build_term_index(current), current)
 
 
 def _passage_job(spark, tables_dir, field):
-    prepared, current, routed = search_plan.search_context(*_search_inputs(spark, tables_dir))
+    prepared, current, routed = _search_context(spark, tables_dir)
     hits = search_plan.retrieved_hits(prepared, current, routed, depth=3)
     return hits.select("request_id", "pos", F.col("hit." + field).alias(field))
 
@@ -300,7 +304,8 @@ def extract_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to every logged request, written as the answers table."""
-    return _persist(spark, search_plan.search(*_search_inputs(spark, tables_dir)), "search_answers")
+    answers = search_plan.search(*_search_inputs(spark, tables_dir))
+    return _persist(spark, answers, "search_answers")
 
 
 def search_with_reranker(spark: SparkSession, tables_dir: str) -> DataFrame:

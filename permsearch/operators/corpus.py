@@ -6,7 +6,7 @@ aggregation or join on that key, so one hash partitioning serves all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from permsearch.functions.arrays import explode_rows
@@ -19,14 +19,15 @@ ALL_STAFF = "grp-all-staff@corp.example"
 def current_versions(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The current row of each document: greatest updated_ts, ties by greater doc_key.
 
-    ``max_by`` keeps one row per key and per partition before the shuffle, and
-    compares only the small ordering key, not the payload.
+    A ranking window keyed by (datastore_id, doc_id) rather than an aggregate
+    over the whole row: the optimizer prunes every consumer's scan and shuffle
+    to the columns that consumer uses (the ACL check never moves bodies), and
+    the result stays partitioned by the document key for later joins.
     """
     columns = columns or [c for c in docs.columns if c not in DOC_KEY]
-    payload = F.struct(*[F.col(c) for c in columns])
-    order = F.struct(F.col("updated_ts"), F.col("doc_key"))
-    return (docs.groupBy(*DOC_KEY).agg(F.max_by(payload, order).alias("v"))
-            .select(*DOC_KEY, *[F.col("v." + c).alias(c) for c in columns]))
+    w = Window.partitionBy(*DOC_KEY).orderBy(F.col("updated_ts").desc(), F.col("doc_key").desc())
+    return (docs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+            .select(*DOC_KEY, *columns))
 
 
 def clean_acl(acl: Column) -> Column:

@@ -1,15 +1,16 @@
 """Query-biased passages of a document body: snippet, answer and segment.
 
-All three are chosen in-row from the body and the query's term array, so
-choosing a passage never shuffles; ties go to the earliest passage and a best
-score of zero gives null.
+Passages are chosen in two steps.  ``passage_units`` works per document: it
+splits the body into words, sentences and lines and extracts their terms,
+which depends on the document alone, so it runs once per distinct candidate
+document however many requests retrieved it.  ``choose_passages`` works per
+hit: it intersects those term arrays with the query's terms and picks the
+best unit, with ties to the earliest and null for a best score of zero.
 
-The work is staged in separate projections: the body is split once, each
-word, sentence and line is matched against the query once, and only then are
-windows scored.  Each stage is guarded by a test on the previous one (no query
-terms, or no matching word, means nothing to score); besides skipping useless
-work, a column used twice is not inlined by the optimizer into the lambdas of
-the next stage, so it is computed once per row instead of once per window.
+Each per-hit stage is guarded by a test on the previous one (no query terms,
+or no matching word, means nothing to score).  Besides skipping useless work,
+a column used twice is not inlined by the optimizer into the lambdas of the
+next stage, so it is computed once per row instead of once per window.
 """
 
 from __future__ import annotations
@@ -20,7 +21,20 @@ from pyspark.sql import functions as F
 from permsearch.functions.text import best_by_score, is_blank, paragraphs, sentences, terms, ws_split
 
 SNIPPET_WORDS = 30
-_TMP = ["_words", "_sents", "_paras", "_wm", "_ss", "_ps", "_win"]
+UNIT_COLUMNS = ["_words", "_wt", "_sents", "_st", "_paras", "_pt", "_blank"]
+_TMP = ["_wm", "_ss", "_ps", "_win", "_best"]
+
+
+def passage_units(docs: DataFrame, body: str = "body") -> DataFrame:
+    """Per document: words, sentences and lines of the body with their terms."""
+    b = F.col(body)
+    return (docs.withColumn("_words", ws_split(b))
+            .withColumn("_sents", sentences(b))
+            .withColumn("_paras", paragraphs(b))
+            .withColumn("_wt", F.transform("_words", terms))
+            .withColumn("_st", F.transform("_sents", terms))
+            .withColumn("_pt", F.transform("_paras", terms))
+            .withColumn("_blank", is_blank(b)))
 
 
 def _pick(units: str, scores: str) -> Column:
@@ -29,28 +43,26 @@ def _pick(units: str, scores: str) -> Column:
     return F.when(best["s"] > 0, F.try_element_at(F.col(units), best["i"] + 1))
 
 
-def add_passages(df: DataFrame, body: str = "body", qterms: str = "qterms",
-                 words: int = SNIPPET_WORDS, lazy: bool = False) -> DataFrame:
+def choose_passages(hits: DataFrame, qterms: str = "qterms", words: int = SNIPPET_WORDS,
+                    lazy: bool = False) -> DataFrame:
     """Add ``answer`` (best sentence), ``segment`` (best line) and ``snippet``
     (best window of ``words`` words starting every ``words // 2`` words).
 
-    A unit's score is the number of distinct query terms among its terms.
-    With ``lazy``, segment and snippet are only computed where there is no
-    answer (a body without an answer has no segment or snippet either, so
-    displayed excerpts are the same).
+    ``hits`` carries the ``passage_units`` columns of its document.  A unit's
+    score is the number of distinct query terms among its terms.  With
+    ``lazy``, segment and snippet are only computed where there is no answer
+    (a body without an answer has no segment or snippet either, so displayed
+    excerpts are the same).
     """
     step = max(words // 2, 1)
     q = F.col(qterms)
     has_q = F.coalesce(F.size(q) > 0, F.lit(False))
-    df = (df.withColumn("_words", ws_split(F.col(body)))
-          .withColumn("_sents", sentences(F.col(body)))
-          .withColumn("_paras", paragraphs(F.col(body))))
-    df = (df.withColumn("_ss", F.when(has_q, F.transform(
-              "_sents", lambda s: F.size(F.array_intersect(terms(s), q)))))
+    df = (hits.withColumn("_ss", F.when(has_q, F.transform(
+              "_st", lambda t: F.size(F.array_intersect(t, q)))))
           .withColumn("_ps", F.when(has_q, F.transform(
-              "_paras", lambda p: F.size(F.array_intersect(terms(p), q)))))
+              "_pt", lambda t: F.size(F.array_intersect(t, q)))))
           .withColumn("_wm", F.when(has_q, F.transform(
-              "_words", lambda w: F.array_intersect(terms(w), q)))))
+              "_wt", lambda t: F.array_intersect(t, q)))))
     df = df.withColumn("answer", _pick("_sents", "_ss"))
     need = F.col("answer").isNull() if lazy else F.lit(True)
     starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - 1, F.lit(0)), F.lit(step))
@@ -60,5 +72,11 @@ def add_passages(df: DataFrame, body: str = "body", qterms: str = "qterms",
     df = df.withColumn("_best", best_by_score(F.col("_win"), lambda s: s))
     window = F.array_join(F.slice(F.col("_words"), F.col("_best.i") * step + 1, words), " ")
     return (df.withColumn("segment", F.when(need, _pick("_paras", "_ps")))
-            .withColumn("snippet", F.when(~is_blank(F.col(body)) & (F.col("_best.s") > 0), window))
-            .drop(*_TMP, "_best"))
+            .withColumn("snippet", F.when(~F.col("_blank") & (F.col("_best.s") > 0), window))
+            .drop(*_TMP, *UNIT_COLUMNS))
+
+
+def add_passages(df: DataFrame, body: str = "body", qterms: str = "qterms",
+                 words: int = SNIPPET_WORDS, lazy: bool = False) -> DataFrame:
+    """Both steps on rows that carry the body themselves."""
+    return choose_passages(passage_units(df, body), qterms, words, lazy)

@@ -14,25 +14,30 @@ from pyspark.sql import functions as F
 from permsearch.functions.arrays import explode_rows
 from permsearch.functions.text import distinct_terms
 from permsearch.operators.corpus import DOC_KEY, current_versions
-from permsearch.operators.passages import add_passages
+from permsearch.operators.passages import choose_passages, passage_units
 from permsearch.operators.render import render_hits, render_renumbered
 from permsearch.operators.requests import prepare_requests
 from permsearch.operators.rerank import RERANKERS, rank_in_row
 from permsearch.operators.retrieval import DEPTH, build_term_index, retrieve
 from permsearch.operators.routing import routes_per_request
+from permsearch.session import checkpoint_dir
 
 CORPUS_FIELDS = ["doc_key", "name", "title", "link", "url", "html_url", "description", "body",
                  "allowed", "updated_ts"]
 
 
-def search_context(requests: DataFrame, docs: DataFrame, datastores: DataFrame):
+def search_context(requests: DataFrame, docs: DataFrame, datastores: DataFrame,
+                   current: DataFrame | None = None):
     """Prepared requests (with routes), current documents and routed rows.
 
     Returns ``(prepared, current, routed)``: ``routed`` has one row per
     (request, datastore) for requests with a valid query and an identity.
+    ``current`` may be passed in already resolved (for example read from a
+    stored table, so that its several consumers each read only their columns).
     """
     prepared = routes_per_request(prepare_requests(requests), datastores)
-    current = current_versions(docs, CORPUS_FIELDS)
+    if current is None:
+        current = current_versions(docs, CORPUS_FIELDS)
     routed = explode_rows(prepared.where(F.col("valid") & F.col("principal").isNotNull()),
                           ["request_id", "principal", "clean_query"], "datastore_ids", "datastore_id")
     return prepared, current, routed
@@ -42,14 +47,22 @@ def retrieved_hits(prepared: DataFrame, current: DataFrame, routed: DataFrame, d
                    lazy_passages: bool = False) -> DataFrame:
     """Retrieved documents as hit rows carrying display fields and passages.
 
-    Bodies join only the cut candidate list, keyed by document, and the
-    passages are chosen in-row.
+    Bodies are split and tokenised once per distinct candidate document, and
+    only those documents join the candidate list; passages are then chosen
+    in-row per hit.
     """
     postings = build_term_index(current)
-    ret = retrieve(routed, postings, current, depth)
-    docs = current.select(*DOC_KEY, "name", "title", "link", "url", "html_url", "description", "body")
+    # The cut candidate list is read twice below (distinct documents, then the
+    # hits themselves); writing it once to the checkpoint folder keeps the
+    # retrieval from running twice.  It holds at most depth rows per request.
+    checkpoint_dir(current.sparkSession)
+    ret = retrieve(routed, postings, current, depth).checkpoint(eager=True)
+    wanted = ret.select(*DOC_KEY).distinct()
+    docs = passage_units(current.select(*DOC_KEY, "name", "title", "link", "url", "html_url",
+                                        "description", "body")
+                         .join(wanted, DOC_KEY, "left_semi")).drop("body")
     q = prepared.select("request_id", "clean_query", distinct_terms(F.col("clean_query")).alias("qterms"))
-    h = add_passages(ret.join(docs, DOC_KEY).join(q, "request_id"), lazy=lazy_passages)
+    h = choose_passages(ret.join(docs, DOC_KEY).join(q, "request_id"), lazy=lazy_passages)
     return h.select(
         "request_id", "pos", "score", "clean_query",
         F.struct(F.col("pos"), F.col("doc_id"), F.col("name"),
@@ -75,14 +88,14 @@ def answers(prepared: DataFrame, rendered: DataFrame) -> DataFrame:
 
 
 def search(requests: DataFrame, docs: DataFrame, datastores: DataFrame, k: int = 3,
-           reranker: str | None = None) -> DataFrame:
+           reranker: str | None = None, current: DataFrame | None = None) -> DataFrame:
     """Answer every request with its top ``k`` readable documents as citations.
 
     With ``reranker`` (a name in ``RERANKERS``) the ``DEPTH`` best BM25
     candidates are reordered by that reranker (title and best snippet) before
     the cut; without it, BM25 order is kept and only ``k`` are retrieved.
     """
-    prepared, current, routed = search_context(requests, docs, datastores)
+    prepared, current, routed = search_context(requests, docs, datastores, current)
     depth = DEPTH if reranker else k
     hits = retrieved_hits(prepared, current, routed, depth, lazy_passages=reranker is None)
     grouped = (hits.groupBy("request_id")
