@@ -1,82 +1,120 @@
 """Query-biased passages of a document body: snippet, answer and segment.
 
-Passages are chosen in two steps.  ``passage_units`` works per document: it
-splits the body into words, sentences and lines and extracts their terms,
-which depends on the document alone, so it runs once per distinct candidate
-document however many requests retrieved it.  ``choose_passages`` works per
-hit: it intersects those term arrays with the query's terms and picks the
-best unit, with ties to the earliest and null for a best score of zero.
-
-Each per-hit stage is guarded by a test on the previous one (no query terms,
-or no matching word, means nothing to score).  Besides skipping useless work,
-a column used twice is not inlined by the optimizer into the lambdas of the
-next stage, so it is computed once per row instead of once per window.
+A body has three kinds of passage unit: sentences (answers), lines (segments)
+and windows of 30 words starting every 15 words (snippets).  A unit's score for
+a hit is the number of distinct query terms among its terms; the best unit of
+a kind has the highest positive score, ties by the earliest unit, and a best
+score of zero gives null.
+
+The work is split so that whatever depends on the document alone runs once per
+distinct candidate document, however many requests retrieved it:
+
+* ``passage_units`` splits the body into words, sentences and lines;
+* ``passage_postings`` inverts them: per (datastore_id, doc_id, term), the
+  set of units holding the term.
+
+Per hit, the query's distinct terms join those postings on
+(datastore_id, doc_id, term).  As a unit's terms and the query's terms are
+both distinct, counting the joined rows per unit gives its score, and a
+minimum over (-score, unit) picks the best unit of each kind.  That is an
+equi-join and two hash aggregations, all in generated code, touching only the
+units that match; the chosen texts are then cut from the document's arrays in
+the final join.  No per-hit loop runs over the whole body.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permsearch.functions.text import best_by_score, is_blank, paragraphs, sentences, terms, ws_split
+from permsearch.functions.arrays import explode_rows, posexplode_rows
+from permsearch.functions.text import distinct_terms, paragraphs, sentences, ws_split
 
 SNIPPET_WORDS = 30
-UNIT_COLUMNS = ["_words", "_wt", "_sents", "_st", "_paras", "_pt", "_blank"]
-_TMP = ["_wm", "_ss", "_ps", "_win", "_best"]
+DOC_KEY = ["datastore_id", "doc_id"]
+HIT_KEY = ["request_id", "pos"]
+UNIT_COLUMNS = ["_words", "_sents", "_paras"]
+
+# Unit kinds, as small codes in the postings.
+ANSWER, SEGMENT, SNIPPET = 0, 1, 2
 
 
 def passage_units(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Per document: words, sentences and lines of the body with their terms."""
+    """Per document: the body's words, sentences and lines (``UNIT_COLUMNS``)."""
     b = F.col(body)
     return (docs.withColumn("_words", ws_split(b))
             .withColumn("_sents", sentences(b))
-            .withColumn("_paras", paragraphs(b))
-            .withColumn("_wt", F.transform("_words", terms))
-            .withColumn("_st", F.transform("_sents", terms))
-            .withColumn("_pt", F.transform("_paras", terms))
-            .withColumn("_blank", is_blank(b)))
+            .withColumn("_paras", paragraphs(b)))
+
+
+def window_ids(word_index: str, words: int = SNIPPET_WORDS):
+    """The snippet windows holding word ``word_index``.
+
+    Window ``k`` holds words ``[k*step, k*step + words)`` with
+    ``step = words // 2``; every window starting at or before the word exists.
+    """
+    step = max(words // 2, 1)
+    i = F.col(word_index)
+    first = F.greatest(F.lit(0), (F.floor((i - F.lit(words)) / F.lit(step)) + F.lit(1)).cast("int"))
+    last = F.floor(i / F.lit(step)).cast("int")
+    return F.sequence(first, last)
+
+
+def passage_postings(units: DataFrame, words: int = SNIPPET_WORDS) -> DataFrame:
+    """(datastore_id, doc_id, term, units): the passage units holding each term.
+
+    The ``units`` column is an array of ``struct(kind, unit)``, ``unit`` being
+    the 0-based sentence, line or window index.  The group of a (document, term)
+    is bounded by the document's length.
+    """
+    sent = (posexplode_rows(units, DOC_KEY, "_sents", "unit", "_text")
+            .select(*DOC_KEY, F.lit(ANSWER).alias("kind"), "unit", distinct_terms(F.col("_text")).alias("_t")))
+    para = (posexplode_rows(units, DOC_KEY, "_paras", "unit", "_text")
+            .select(*DOC_KEY, F.lit(SEGMENT).alias("kind"), "unit", distinct_terms(F.col("_text")).alias("_t")))
+    word = posexplode_rows(units, DOC_KEY, "_words", "_i", "_text")
+    win = (explode_rows(word.select(*DOC_KEY, "_text", window_ids("_i", words).alias("_w")),
+                        [*DOC_KEY, "_text"], "_w", "unit")
+           .select(*DOC_KEY, F.lit(SNIPPET).alias("kind"), "unit", distinct_terms(F.col("_text")).alias("_t")))
+    rows = explode_rows(sent.unionByName(para).unionByName(win), [*DOC_KEY, "kind", "unit"], "_t", "term")
+    return (rows.groupBy(*DOC_KEY, "term")
+            .agg(F.collect_set(F.struct("kind", "unit")).alias("units")))
+
+
+def best_units(hits: DataFrame, postings: DataFrame, qterms: str = "qterms") -> DataFrame:
+    """Per hit (request_id, pos): the best unit index of each kind, or null.
+
+    ``hits`` holds request_id, pos, datastore_id, doc_id and the query's
+    distinct terms in ``qterms``.
+    """
+    ht = explode_rows(hits, [*HIT_KEY, *DOC_KEY], qterms, "term")
+    matched = explode_rows(ht.join(postings, [*DOC_KEY, "term"]), HIT_KEY, "units", "_u")
+    scored = (matched.groupBy(*HIT_KEY, F.col("_u.kind").alias("kind"), F.col("_u.unit").alias("unit"))
+              .agg(F.count(F.lit(1)).alias("score")))
 
+    def best(kind: int):
+        ranked = F.struct((-F.col("score")).alias("neg"), F.col("unit").alias("unit"))
+        return F.min(F.when(F.col("kind") == F.lit(kind), ranked))["unit"]
 
-def _pick(units: str, scores: str) -> Column:
-    """The unit with the highest positive score, ties by earliest; else null."""
-    best = best_by_score(F.col(scores), lambda s: s)
-    return F.when(best["s"] > 0, F.try_element_at(F.col(units), best["i"] + 1))
+    return scored.groupBy(*HIT_KEY).agg(best(ANSWER).alias("_answer_unit"),
+                                        best(SEGMENT).alias("_segment_unit"),
+                                        best(SNIPPET).alias("_snippet_unit"))
 
 
-def choose_passages(hits: DataFrame, qterms: str = "qterms", words: int = SNIPPET_WORDS,
-                    lazy: bool = False) -> DataFrame:
+def choose_passages(hits: DataFrame, units: DataFrame, qterms: str = "qterms",
+                    words: int = SNIPPET_WORDS) -> DataFrame:
     """Add ``answer`` (best sentence), ``segment`` (best line) and ``snippet``
-    (best window of ``words`` words starting every ``words // 2`` words).
+    (best window of ``words`` words) to every hit.
 
-    ``hits`` carries the ``passage_units`` columns of its document.  A unit's
-    score is the number of distinct query terms among its terms.  With
-    ``lazy``, segment and snippet are only computed where there is no answer
-    (a body without an answer has no segment or snippet either, so displayed
-    excerpts are the same).
+    ``hits`` is keyed by (request_id, pos) and carries datastore_id, doc_id and
+    ``qterms``; ``units`` is ``passage_units`` of the hits' documents, one row
+    per document (any other columns it has are kept).  The result has one row
+    per hit, with the documents' columns but without the unit arrays.
     """
     step = max(words // 2, 1)
-    q = F.col(qterms)
-    has_q = F.coalesce(F.size(q) > 0, F.lit(False))
-    df = (hits.withColumn("_ss", F.when(has_q, F.transform(
-              "_st", lambda t: F.size(F.array_intersect(t, q)))))
-          .withColumn("_ps", F.when(has_q, F.transform(
-              "_pt", lambda t: F.size(F.array_intersect(t, q)))))
-          .withColumn("_wm", F.when(has_q, F.transform(
-              "_wt", lambda t: F.array_intersect(t, q)))))
-    df = df.withColumn("answer", _pick("_sents", "_ss"))
-    need = F.col("answer").isNull() if lazy else F.lit(True)
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - 1, F.lit(0)), F.lit(step))
-    any_match = F.coalesce(F.exists("_wm", lambda m: F.size(m) > 0), F.lit(False))
-    df = df.withColumn("_win", F.when(need & any_match, F.transform(
-        starts, lambda s: F.size(F.array_distinct(F.flatten(F.slice(F.col("_wm"), s + 1, words)))))))
-    df = df.withColumn("_best", best_by_score(F.col("_win"), lambda s: s))
-    window = F.array_join(F.slice(F.col("_words"), F.col("_best.i") * step + 1, words), " ")
-    return (df.withColumn("segment", F.when(need, _pick("_paras", "_ps")))
-            .withColumn("snippet", F.when(~F.col("_blank") & (F.col("_best.s") > 0), window))
-            .drop(*_TMP, *UNIT_COLUMNS))
-
-
-def add_passages(df: DataFrame, body: str = "body", qterms: str = "qterms",
-                 words: int = SNIPPET_WORDS, lazy: bool = False) -> DataFrame:
-    """Both steps on rows that carry the body themselves."""
-    return choose_passages(passage_units(df, body), qterms, words, lazy)
+    best = best_units(hits.select(*HIT_KEY, *DOC_KEY, qterms), passage_postings(units, words), qterms)
+    j = hits.join(best, HIT_KEY, "left").join(units, DOC_KEY)
+    window = F.array_join(F.slice(F.col("_words"), F.col("_snippet_unit") * F.lit(step) + F.lit(1), words), " ")
+    return (j.withColumn("answer", F.try_element_at("_sents", F.col("_answer_unit") + F.lit(1)))
+            .withColumn("segment", F.try_element_at("_paras", F.col("_segment_unit") + F.lit(1)))
+            .withColumn("snippet", F.when(F.col("_snippet_unit").isNotNull(), window))
+            .drop("_answer_unit", "_segment_unit", "_snippet_unit", *UNIT_COLUMNS))

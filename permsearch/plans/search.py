@@ -43,26 +43,25 @@ def search_context(requests: DataFrame, docs: DataFrame, datastores: DataFrame,
     return prepared, current, routed
 
 
-def retrieved_hits(prepared: DataFrame, current: DataFrame, routed: DataFrame, depth: int,
-                   lazy_passages: bool = False) -> DataFrame:
+def retrieved_hits(prepared: DataFrame, current: DataFrame, routed: DataFrame, depth: int) -> DataFrame:
     """Retrieved documents as hit rows carrying display fields and passages.
 
-    Bodies are split and tokenised once per distinct candidate document, and
-    only those documents join the candidate list; passages are then chosen
-    in-row per hit.
+    Only the documents on the cut candidate list are read with their bodies;
+    their passage units are built once per document and matched to each hit's
+    query terms by a join (see ``permsearch.operators.passages``).
     """
     postings = build_term_index(current)
-    # The cut candidate list is read twice below (distinct documents, then the
-    # hits themselves); writing it once to the checkpoint folder keeps the
-    # retrieval from running twice.  It holds at most depth rows per request.
+    # The cut candidate list and its documents are each read twice below;
+    # writing them once to the checkpoint folder keeps retrieval and version
+    # resolution from running twice.  Both hold at most depth rows per request.
     checkpoint_dir(current.sparkSession)
     ret = retrieve(routed, postings, current, depth).checkpoint(eager=True)
     wanted = ret.select(*DOC_KEY).distinct()
-    docs = passage_units(current.select(*DOC_KEY, "name", "title", "link", "url", "html_url",
-                                        "description", "body")
-                         .join(wanted, DOC_KEY, "left_semi")).drop("body")
+    docs = (current.select(*DOC_KEY, "name", "title", "link", "url", "html_url", "description", "body")
+            .join(wanted, DOC_KEY, "left_semi").checkpoint(eager=True))
+    units = passage_units(docs).drop("body")
     q = prepared.select("request_id", "clean_query", distinct_terms(F.col("clean_query")).alias("qterms"))
-    h = choose_passages(ret.join(docs, DOC_KEY).join(q, "request_id"), lazy=lazy_passages)
+    h = choose_passages(ret.join(q, "request_id"), units)
     return h.select(
         "request_id", "pos", "score", "clean_query",
         F.struct(F.col("pos"), F.col("doc_id"), F.col("name"),
@@ -97,7 +96,7 @@ def search(requests: DataFrame, docs: DataFrame, datastores: DataFrame, k: int =
     """
     prepared, current, routed = search_context(requests, docs, datastores, current)
     depth = DEPTH if reranker else k
-    hits = retrieved_hits(prepared, current, routed, depth, lazy_passages=reranker is None)
+    hits = retrieved_hits(prepared, current, routed, depth)
     grouped = (hits.groupBy("request_id")
                .agg(F.first("clean_query").alias("clean_query"),
                     F.array_sort(F.collect_list(F.struct("pos", "hit"))).alias("hs")))
