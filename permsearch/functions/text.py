@@ -50,9 +50,22 @@ def nonempty(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+# Code points whose lower case depends on their neighbours (capital sigma) or
+# adds a combining mark, which is neither letter nor digit (dotted capital I).
+# Text holding one of them is split into terms before it is lower-cased.
+CONTEXT_CASED_RE = "[\u0130\u03a3]"
+
+
 def terms(c: Column) -> Column:
-    """Lower-cased runs of letters and digits; null input gives null."""
-    return F.transform(F.regexp_extract_all(c, F.lit(TERM_RE), 0), lambda t: F.lower(t))
+    """Lower-cased runs of letters and digits; null input gives null.
+
+    Each run is lower-cased on its own.  For text without the code points of
+    ``CONTEXT_CASED_RE`` that equals extracting the runs from the lower-cased
+    text, which stays in generated code; the other rows lower-case run by run.
+    """
+    per_run = F.transform(F.regexp_extract_all(c, F.lit(TERM_RE), 0), lambda t: F.lower(t))
+    whole = F.regexp_extract_all(F.lower(c), F.lit(TERM_RE), 0)
+    return F.when(c.rlike(CONTEXT_CASED_RE), per_run).otherwise(whole)
 
 
 def distinct_terms(c: Column) -> Column:
