@@ -8,6 +8,8 @@ exactly one row per request.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from permsearch.operators.passages import choose_passages, passage_units
 from permsearch.operators.render import render_hits, render_renumbered
 from permsearch.operators.requests import prepare_requests
 from permsearch.operators.rerank import RERANKERS, rank_in_row
-from permsearch.operators.retrieval import DEPTH, build_term_index, retrieve
+from permsearch.operators.retrieval import DEPTH, build_term_index, materialised, retrieve, weighted_postings
 from permsearch.operators.routing import routes_per_request
 from permsearch.session import checkpoint_dir
 
@@ -26,6 +28,27 @@ CORPUS_FIELDS = ["doc_key", "name", "title", "link", "url", "html_url", "descrip
                  "allowed", "updated_ts"]
 
 
+@dataclass(frozen=True)
+class CorpusIndex:
+    """The corpus side of search, built once and reused by many request batches.
+
+    ``current`` holds the current version of every document, ``postings`` the
+    term index over it and ``weighted`` each posting's BM25 weight; each is
+    stored in the checkpoint folder, so later batches only do request work.
+    """
+
+    current: DataFrame
+    postings: DataFrame
+    weighted: DataFrame
+
+
+def build_corpus_index(docs: DataFrame) -> CorpusIndex:
+    """Resolve current versions and build the term index, storing both."""
+    current = materialised(current_versions(docs, CORPUS_FIELDS))
+    postings = materialised(build_term_index(current))
+    return CorpusIndex(current, postings, materialised(weighted_postings(postings)))
+
+
 def search_context(requests: DataFrame, docs: DataFrame, datastores: DataFrame,
                    current: DataFrame | None = None):
     """Prepared requests (with routes), current documents and routed rows.
@@ -43,19 +66,22 @@ def search_context(requests: DataFrame, docs: DataFrame, datastores: DataFrame,
     return prepared, current, routed
 
 
-def retrieved_hits(prepared: DataFrame, current: DataFrame, routed: DataFrame, depth: int) -> DataFrame:
+def retrieved_hits(prepared: DataFrame, current: DataFrame, routed: DataFrame, depth: int,
+                   index: CorpusIndex | None = None) -> DataFrame:
     """Retrieved documents as hit rows carrying display fields and passages.
 
     Only the documents on the cut candidate list are read with their bodies;
     their passage units are built once per document and matched to each hit's
-    query terms by a join (see ``permsearch.operators.passages``).
+    query terms by a join (see ``permsearch.operators.passages``).  With
+    ``index``, its stored postings and weights are used.
     """
-    postings = build_term_index(current)
+    postings = index.postings if index is not None else build_term_index(current)
+    weighted = index.weighted if index is not None else None
     # The cut candidate list and its documents are each read twice below;
     # writing them once to the checkpoint folder keeps retrieval and version
     # resolution from running twice.  Both hold at most depth rows per request.
     checkpoint_dir(current.sparkSession)
-    ret = retrieve(routed, postings, current, depth).checkpoint(eager=True)
+    ret = retrieve(routed, postings, current, depth, weighted).checkpoint(eager=True)
     wanted = ret.select(*DOC_KEY).distinct()
     docs = (current.select(*DOC_KEY, "name", "title", "link", "url", "html_url", "description", "body")
             .join(wanted, DOC_KEY, "left_semi").checkpoint(eager=True))
@@ -86,17 +112,21 @@ def answers(prepared: DataFrame, rendered: DataFrame) -> DataFrame:
                     F.when(ok, F.col("text")).alias("text"))
 
 
-def search(requests: DataFrame, docs: DataFrame, datastores: DataFrame, k: int = 3,
-           reranker: str | None = None, current: DataFrame | None = None) -> DataFrame:
+def search(requests: DataFrame, docs: DataFrame | None, datastores: DataFrame, k: int = 3,
+           reranker: str | None = None, current: DataFrame | None = None,
+           index: CorpusIndex | None = None) -> DataFrame:
     """Answer every request with its top ``k`` readable documents as citations.
 
     With ``reranker`` (a name in ``RERANKERS``) the ``DEPTH`` best BM25
     candidates are reordered by that reranker (title and best snippet) before
     the cut; without it, BM25 order is kept and only ``k`` are retrieved.
+    With ``index`` (from ``build_corpus_index``) ``docs`` is not read.
     """
+    if index is not None:
+        current = index.current
     prepared, current, routed = search_context(requests, docs, datastores, current)
     depth = DEPTH if reranker else k
-    hits = retrieved_hits(prepared, current, routed, depth)
+    hits = retrieved_hits(prepared, current, routed, depth, index)
     grouped = (hits.groupBy("request_id")
                .agg(F.first("clean_query").alias("clean_query"),
                     F.array_sort(F.collect_list(F.struct("pos", "hit"))).alias("hs")))

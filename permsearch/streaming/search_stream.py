@@ -1,7 +1,9 @@
 """Answer search requests as request files arrive.
 
-Docs and datastores are read afresh for every micro-batch, so ACL changes
-apply to later requests.  A request already answered in an earlier batch is
+The corpus side (current versions, term index, weights) is built once when
+the stream starts and stored in the checkpoint folder, so a micro-batch only
+does request work; a restart rebuilds it, picking up corpus and ACL changes.
+The datastore registry is read afresh for every micro-batch.  A request already answered in an earlier batch is
 dropped by an anti-join against those batches' answers, so a redelivered copy
 never adds a row, and replaying batch n compares only with batches before n.
 """
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from permsearch import schemas
-from permsearch.plans.search import search
+from permsearch.plans.search import build_corpus_index, search
 from permsearch.sources.tables import read_table
 from permsearch.streaming.common import read_batches, run_stream, write_batch
 
@@ -23,12 +25,13 @@ def start_search_stream(spark: SparkSession, request_dir: str, tables_dir: str,
     stream = (spark.readStream.schema(schemas.SEARCH_REQUESTS)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(request_dir))
 
+    index = build_corpus_index(read_table(spark, tables_dir, "docs"))
+
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         done = read_batches(s, output_dir, schemas.ANSWERS, before=batch_id).select("request_id")
         new = batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti")
-        answers = search(new, read_table(s, tables_dir, "docs"),
-                         read_table(s, tables_dir, "datastores"), k=k)
+        answers = search(new, None, read_table(s, tables_dir, "datastores"), k=k, index=index)
         write_batch(answers, output_dir, batch_id)
 
     return run_stream(stream, process, checkpoint_dir, available_now)
