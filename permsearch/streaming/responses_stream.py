@@ -1,7 +1,8 @@
 """Classify and render service responses as they are logged.
 
 Each micro-batch renders its requests from the highest attempt it holds and
-stores that attempt with the answer.  Reading the answers keeps, per request,
+stores that attempt with the answer; it reads the request log only within the
+batch's request_id range.  Reading the answers keeps, per request,
 the row of the highest attempt, so a later retry replaces an earlier answer,
 a late-arriving earlier attempt never does, and copies change nothing.
 """
@@ -23,7 +24,16 @@ STORED = T.StructType(list(schemas.ANSWERS.fields) + [T.StructField("attempt", T
 
 
 def render_batch(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Answers, with the attempt used, for the requests present in ``responses``."""
+    """Answers, with the attempt used, for the requests present in ``responses``.
+
+    The request log is first filtered to the batch's request_id range (one
+    small aggregate): the filter reaches the Parquet scan, so a log laid out by
+    request_id is read only where the batch's requests can be.  The semi-join
+    on the batch's ids then keeps exactly its requests.
+    """
+    lo, hi = responses.agg(F.min("request_id"), F.max("request_id")).first()
+    if lo is not None:
+        requests = requests.where(F.col("request_id").between(lo, hi))
     ids = responses.select("request_id").distinct()
     c = classify_requests(prepare_requests(requests.join(ids, "request_id", "left_semi")), responses)
     ok = F.col("status") == F.lit("OK")
