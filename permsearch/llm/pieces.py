@@ -1,0 +1,83 @@
+"""Encode texts with a ``tokenizers`` vocabulary, one library call per distinct word.
+
+The library pre-tokenises a text at fixed boundaries and encodes what lies
+between them on its own.  Cutting a text at such boundaries first, and keeping
+the ids of every word seen, gives the same ids in a fraction of the time.
+"""
+
+from __future__ import annotations
+
+import re
+import unicodedata
+from array import array
+from functools import lru_cache
+from itertools import chain
+
+# White space as Unicode defines it; Python's \s also holds U+001C to U+001F.
+SPACE = r"[^\S\x1c-\x1f]"
+SOLID = r"[\S\x1c-\x1f]"
+
+# Vocabularies that drop white space: every run between spaces stands alone.
+WORDS = SOLID + "+"
+# Byte-level vocabularies: one space belongs to the word behind it, and a run
+# of spaces leaves its last one to what follows.
+SPACED_WORDS = f" ?{SOLID}+|{SPACE}+(?!{SOLID})|{SPACE}"
+
+# A word with punctuation behind it, which the library always cuts off.
+PUNCTUATED = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+
+#: Distinct words kept per worker; the store is emptied when it is full.
+REMEMBERED = 1_000_000
+
+
+def parts(word: str) -> tuple[str, ...]:
+    """``word`` cut where its letters end, if only ASCII punctuation follows them."""
+    found = PUNCTUATED(word)
+    if not found or not found[2]:
+        return (word,)
+    letters = found[1].removeprefix(" ")
+    # Some letters turn into a letter and a mark, which would join the punctuation.
+    if letters.isascii() or unicodedata.normalize("NFC", letters).lower().isalpha() and letters.isalpha():
+        return found.groups()
+    return (word,)
+
+
+class PieceEncoder:
+    """Token ids of texts, as ``Tokenizer.encode(text, add_special_tokens=False)`` gives them."""
+
+    def __init__(self, vocabulary: str, boundaries: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.split = re.compile(boundaries).findall
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        """Encode what ``words`` consist of, and keep their ids."""
+        cut = {word: parts(word) for word in words}
+        new = list(set(chain.from_iterable(cut.values())).difference(self.known))
+        for first in range(0, len(new), 10_000):
+            some = new[first:first + 10_000]
+            encoded = self.tokenizer.encode_batch(some, add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
+        for word, cuts in cut.items():
+            if len(cuts) > 1:
+                self.known[word] = self.known[cuts[0]] + self.known[cuts[1]]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        words = [self.split(text) for text in texts]
+        seen = set(chain.from_iterable(words))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if missing := seen.difference(self.known):
+            self.learn(missing)
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, w)) for w in words]
+
+
+@lru_cache(maxsize=4)
+def piece_encoder(vocabulary: str, boundaries: str) -> PieceEncoder:
+    """One encoder per worker process and vocabulary file."""
+    return PieceEncoder(vocabulary, boundaries)
