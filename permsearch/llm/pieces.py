@@ -26,8 +26,8 @@ SPACED_WORDS = f" ?{SOLID}+|{SPACE}+(?!{SOLID})|{SPACE}"
 # A word with punctuation behind it, which the library always cuts off.
 PUNCTUATED = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
-#: Distinct words kept per worker; the store is emptied when it is full.
-REMEMBERED = 1_000_000
+#: Distinct parts and whole words kept per worker; a full store is emptied.
+PARTS_KEPT, WORDS_KEPT = 1_200_000, 500_000
 
 
 def parts(word: str) -> tuple[str, ...]:
@@ -51,29 +51,30 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.split = re.compile(boundaries).findall
-        self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
-        """Encode what ``words`` consist of, and keep their ids."""
+        """Encode the parts of ``words`` that are new, and put the words' ids together from them."""
         cut = {word: parts(word) for word in words}
-        new = list(set(chain.from_iterable(cut.values())).difference(self.known))
+        if len(self.parts) > PARTS_KEPT:
+            self.parts.clear()
+        new = list(set(chain.from_iterable(cut.values())).difference(self.parts))
         for first in range(0, len(new), 10_000):
             some = new[first:first + 10_000]
-            encoded = self.tokenizer.encode_batch(some, add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.parts.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
         for word, cuts in cut.items():
-            if len(cuts) > 1:
-                self.known[word] = self.known[cuts[0]] + self.known[cuts[1]]
+            self.words[word] = self.parts[word] if len(cuts) == 1 else self.parts[cuts[0]] + self.parts[cuts[1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         words = [self.split(text) for text in texts]
-        seen = set(chain.from_iterable(words))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if missing := seen.difference(self.known):
+        if len(self.words) > WORDS_KEPT:
+            self.words.clear()
+        if missing := set(chain.from_iterable(words)).difference(self.words):
             self.learn(missing)
-        ids = self.known.__getitem__
+        ids = self.words.__getitem__
         return [b"".join(map(ids, w)) for w in words]
 
 
