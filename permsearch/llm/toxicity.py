@@ -66,12 +66,18 @@ class FactorizationMachine:
         return np.clip(value, -30, 30), together
 
 
+def term_counts(texts: list[np.ndarray]) -> np.ndarray:
+    """In how many texts each bucket's terms occur."""
+    found = np.zeros(BUCKETS, np.int64)
+    for first in range(0, len(texts), 500):
+        found += np.bincount(np.concatenate(texts[first:first + 500]), minlength=BUCKETS)
+    return found
+
+
 def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> FactorizationMachine:
     """Fit by logistic loss with adaptive steps; without both classes every text gets the share of ones."""
     share = float(np.clip(labels.mean() if len(labels) else 0, 1e-3, 1 - 1e-3))
-    every = np.concatenate([*texts, np.zeros(0, int)]).astype(int)
-    found = np.bincount(every, minlength=BUCKETS)
-    positive = np.bincount(every, np.repeat(labels, [len(t) for t in texts]), BUCKETS)
+    found, positive = term_counts(texts), term_counts([t for t, label in zip(texts, labels) if label])
     unusual = np.abs(positive - found * share) > USUAL * np.sqrt(found * share * (1 - share))
     frequent = np.flatnonzero((found >= LEAST_TEXTS) & unusual)
     column = np.zeros(BUCKETS, np.int32)
