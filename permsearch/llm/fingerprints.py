@@ -136,7 +136,7 @@ def with_previous(documents: DataFrame, parts: int) -> DataFrame:
     heads = {lasts[part]: order[(k + 1) % len(order)] for k, part in enumerate(order)}
     place = F.struct(F.col("part"), F.lit(False).alias("before"))
     if heads:
-        follower = F.create_map(*[F.lit(x) for pair in heads.items() for x in pair])
+        follower = F.create_map(*[F.lit(x).cast("long") for pair in heads.items() for x in pair])
         place_of_last = F.struct(follower[rank].cast("int").alias("part"), F.lit(True).alias("before"))
         places = F.when(follower[rank].isNotNull(), F.array(place, place_of_last)).otherwise(F.array(place))
     else:
