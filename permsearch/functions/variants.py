@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 _FALSY_JSON = ("null", "false", '""', "[]", "{}")
 
 
+def strict_json(text: Column) -> Column:
+    """``text`` as VARIANT if it is one JSON value and nothing else, else null.
+
+    The parser ignores what follows a value.  As the first of two entries of an
+    array whose second entry is the text's own digest, nothing can follow it.
+    """
+    mark = F.md5(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def vget(v: Column, path: str) -> Column:
     """Sub-value at a JSONPath, as VARIANT (SQL null when absent)."""
     return F.try_variant_get(v, path, "variant")

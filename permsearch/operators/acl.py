@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permsearch.functions.arrays import explode_rows
-from permsearch.functions.joins import bounded_broadcast
 from permsearch.functions.text import WS_SQL, strip_ws
 from permsearch.operators.corpus import DOC_KEY, current_versions
 
@@ -72,7 +71,7 @@ def revoked_citations(kept: DataFrame, new_corpus: DataFrame) -> DataFrame:
 
 def visible_docs_per_principal(principals: DataFrame, acl_index: DataFrame) -> DataFrame:
     """Per (principal_id, datastore_id): documents the principal may read."""
-    p = bounded_broadcast(principals.select("principal_id", "principal"))
+    p = (principals.select("principal_id", "principal"))
     return (acl_index.join(p, "principal")
             .groupBy("principal_id", "datastore_id").agg(F.count(F.lit(1)).alias("n_docs")))
 
@@ -87,9 +86,9 @@ def acl_entry_anomalies(principals: DataFrame, docs: DataFrame) -> DataFrame:
                            .cast("int").alias("n_occurrences"))).alias("entries"))
     entries = explode_rows(per_doc, DOC_KEY, "entries", "x").select(*DOC_KEY, "x.*")
     names = principals.select("principal").where(F.col("principal").isNotNull()).distinct()
-    exact = bounded_broadcast(names.select(F.col("principal").alias("entry"), F.lit(True).alias("is_known")))
-    padded = bounded_broadcast(names.select(F.col("principal").alias("stripped"), F.lit(True).alias("is_padded")))
-    lowered = bounded_broadcast(names.select(F.lower("principal").alias("lowered")).distinct()
+    exact = (names.select(F.col("principal").alias("entry"), F.lit(True).alias("is_known")))
+    padded = (names.select(F.col("principal").alias("stripped"), F.lit(True).alias("is_padded")))
+    lowered = (names.select(F.lower("principal").alias("lowered")).distinct()
                                 .withColumn("is_case", F.lit(True)))
     e = (entries.join(exact, "entry", "left").where(F.col("is_known").isNull())
          .withColumn("stripped", strip_ws(F.col("entry")))

@@ -159,6 +159,9 @@ def rerank_with(requests: DataFrame, decoded: DataFrame, fn) -> DataFrame:
                 try:
                     res = fn(q, items)
                     err = None if isinstance(res, list) else f"ranker returned {type(res).__name__}"
+                    sources = [] if err else [item.get("pos") if isinstance(item, dict) else None for item in res]
+                    if odd := [s for s in sources if s is not None and (isinstance(s, bool) or not isinstance(s, int) or abs(s) >= 2**31)]:
+                        err = f"ranker returned {type(odd[0]).__name__} as a position"
                 except Exception as exc:  # the user's function failed for this request only
                     res, err = None, f"{type(exc).__name__}: {exc}"
                 if err is not None:
@@ -166,8 +169,7 @@ def rerank_with(requests: DataFrame, decoded: DataFrame, fn) -> DataFrame:
                 elif not res:
                     out_id.append(rid), out_pos.append(None), out_src.append(None), out_err.append(None)
                 else:
-                    for i, item in enumerate(res, 1):
-                        src = item.get("pos") if isinstance(item, dict) else None
+                    for i, src in enumerate(sources, 1):
                         out_id.append(rid), out_pos.append(i), out_src.append(src), out_err.append(None)
             yield pd.DataFrame({"request_id": pd.array(out_id, dtype="Int64"),
                                 "pos": pd.array(out_pos, dtype="Int32"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from permsearch.functions.arrays import explode_rows
 from permsearch.functions.text import is_blank
-from permsearch.functions.variants import (first_object, is_json_null, is_object, json_kind,
+from permsearch.functions.variants import (first_object, is_json_null, is_object, json_kind, strict_json,
                                            truthy, truthy_text, vget)
 
 HIT_FIELDS = ["doc_id", "name", "derived_title", "derived_link", "struct_title", "struct_link",
@@ -81,7 +81,7 @@ def decode_responses(final: DataFrame) -> DataFrame:
     ``hits`` is null unless the body decodes cleanly.
     """
     body = F.col("body")
-    parsed = F.try_parse_json(body)
+    parsed = strict_json(body)
     ok_status = F.coalesce(F.col("http_status") == 200, F.lit(False))
     df = final.withColumn("_v", F.when(ok_status, parsed))
     results = vget(F.col("_v"), "$.results")

@@ -33,5 +33,4 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
     cols = df.columns
     schema = df.schema
     write_parquet(df, path, partition_by)
-    stored = spark.read.schema(schema).parquet(path) if not partition_by else spark.read.parquet(path)
-    return stored.select(*cols)
+    return spark.read.schema(schema).parquet(path).select(*cols)

@@ -1,8 +1,8 @@
 """Answer search requests as request files arrive.
 
-The corpus side (current versions, term index, weights) is built once when
-the stream starts and stored in the checkpoint folder, so a micro-batch only
-does request work; a restart rebuilds it, picking up corpus and ACL changes.
+Each micro-batch compares the documents with those its index was built from,
+access lists included, and builds the index anew when they differ.  A revoked
+grant therefore counts from the next micro-batch on, without a restart.
 The datastore registry is read afresh for every micro-batch.  A request already answered in an earlier batch is
 dropped by an anti-join against those batches' answers, so a redelivered copy
 never adds a row, and replaying batch n compares only with batches before n.
@@ -11,6 +11,7 @@ never adds a row, and replaying batch n compares only with batches before n.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from permsearch import schemas
 from permsearch.plans.search import build_corpus_index, search
@@ -25,13 +26,21 @@ def start_search_stream(spark: SparkSession, request_dir: str, tables_dir: str,
     stream = (spark.readStream.schema(schemas.SEARCH_REQUESTS)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(request_dir))
 
-    index = build_corpus_index(read_table(spark, tables_dir, "docs"))
+    known: dict = {}
+
+    def current_index(s: SparkSession):
+        """The index of the documents as they are now, built anew only if a document or its access list changed."""
+        docs = read_table(s, tables_dir, "docs")
+        state = tuple(docs.agg(F.count("*"), F.sum(F.xxhash64(*docs.columns).cast("decimal(38,0)"))).first())
+        if known.get("state") != state:
+            known.update(state=state, index=build_corpus_index(docs))
+        return known["index"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         done = read_batches(s, output_dir, schemas.ANSWERS, before=batch_id).select("request_id")
         new = batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti")
-        answers = search(new, None, read_table(s, tables_dir, "datastores"), k=k, index=index)
+        answers = search(new, None, read_table(s, tables_dir, "datastores"), k=k, index=current_index(s))
         write_batch(answers, output_dir, batch_id)
 
     return run_stream(stream, process, checkpoint_dir, available_now)
