@@ -12,6 +12,10 @@ import unicodedata
 from array import array
 from functools import lru_cache
 from itertools import chain
+from typing import TYPE_CHECKING
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 # White space as Unicode defines it; Python's \s also holds U+001C to U+001F.
 SPACE = r"[^\S\x1c-\x1f]"
@@ -42,14 +46,25 @@ def parts(word: str) -> tuple[str, ...]:
     return (word,)
 
 
+def plain_form(part: str) -> str | None:
+    """``part`` in lower case if it is a word of Latin letters, which the library keeps whole."""
+    form = part.lower() if part.isascii() else unicodedata.normalize("NFC", part).lower()
+    return form if form.isalpha() and max(form) < "\u0250" else None
+
+
 class PieceEncoder:
     """Token ids of texts, as ``Tokenizer.encode(text, add_special_tokens=False)`` gives them."""
 
     def __init__(self, vocabulary: str, boundaries: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.letters = None
+        if self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str("É") == "é":
+            # The same model without the steps that change nothing in a lower-case word of letters.
+            self.letters = Tokenizer(self.tokenizer.model)
+            self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.split = re.compile(boundaries).findall
         self.parts: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
@@ -59,23 +74,32 @@ class PieceEncoder:
         cut = {word: parts(word) for word in words}
         if len(self.parts) > PARTS_KEPT:
             self.parts.clear()
-        new = list(set(chain.from_iterable(cut.values())).difference(self.parts))
-        for first in range(0, len(new), 10_000):
-            some = new[first:first + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.parts.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
+        new = set(chain.from_iterable(cut.values())).difference(self.parts)
+        forms = {part: form for part in new if (form := plain_form(part))} if self.letters else {}
+        self.encode_parts(self.tokenizer, new.difference(forms))
+        self.encode_parts(self.letters, set(forms.values()).difference(self.parts))
+        self.parts.update((part, self.parts[form]) for part, form in forms.items())
         for word, cuts in cut.items():
             self.words[word] = self.parts[word] if len(cuts) == 1 else self.parts[cuts[0]] + self.parts[cuts[1]]
 
+    def encode_parts(self, tokenizer: Tokenizer, new: set[str]) -> None:
+        some = list(new)
+        for first in range(0, len(some), 10_000):
+            encoded = tokenizer.encode_batch_fast(some[first:first + 10_000], add_special_tokens=False)
+            self.parts.update((w, array("I", e.ids).tobytes()) for w, e in zip(some[first:first + 10_000], encoded))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        words = [self.split(text) for text in texts]
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
-        if missing := set(chain.from_iterable(words)).difference(self.words):
-            self.learn(missing)
-        ids = self.words.__getitem__
-        return [b"".join(map(ids, w)) for w in words]
+        words = [self.split(text) for text in texts]
+        found = [list(map(self.words.get, w)) for w in words]
+        unknown = [k for k, ids in enumerate(found) if None in ids]
+        if unknown:
+            self.learn({word for k in unknown for word, ids in zip(words[k], found[k]) if ids is None})
+            for k in unknown:
+                found[k] = map(self.words.__getitem__, words[k])
+        return [b"".join(ids) for ids in found]
 
 
 @lru_cache(maxsize=4)

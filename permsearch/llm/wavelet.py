@@ -39,7 +39,7 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, values: np.ndarray, digits: int) -> WaveletMatrix:
-        planes, rest = [], values
+        planes, rest = [], values.astype(np.uint16 if digits <= 16 else np.uint32)
         for digit in reversed(range(digits)):
             ones = (rest >> digit & 1).astype(bool)
             planes.append(np.packbits(ones))
@@ -92,13 +92,14 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane up."""
-        rest = np.zeros(self.length, np.uint32)
+        number = np.uint16 if len(self.planes) <= 16 else np.uint32
+        rest = np.zeros(self.length, number)
         for k in reversed(range(len(self.planes))):
             ones, zeros = np.unpackbits(self.planes[k], count=self.length).astype(bool), self.length - int(self.ranks[k][-1])
             above = np.empty_like(rest)
-            above[~ones], above[ones] = rest[:zeros], rest[zeros:] | np.uint32(1 << len(self.planes) - 1 - k)
+            above[~ones], above[ones] = rest[:zeros], rest[zeros:] | number(1 << len(self.planes) - 1 - k)
             rest = above
-        return rest
+        return rest.astype(np.uint32)
 
     def to_bytes(self) -> bytes:
         return struct.pack("<QB", self.length, len(self.planes)) + b"".join(p.tobytes() for p in self.planes)
