@@ -24,7 +24,8 @@ from permsearch.operators.requests import clean_queries as clean_op
 from permsearch.operators.requests import dedupe_requests as dedupe_op
 from permsearch.operators.requests import prepare_requests, resolve_principals as principals_op
 from permsearch.plans import search as search_plan
-from permsearch.plans import stored
+from permsearch.plans import stored, stored_index, usage
+from permsearch.plans.quality import evaluate_retrieval as evaluate_retrieval_op
 from permsearch.session import fresh_path
 from permsearch.sources.tables import read_table, write_and_reload
 
@@ -84,6 +85,11 @@ def unroutable_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _persist(spark, df, "quarantine_unroutable")
 
 
+def residency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engines through which one region's requests reach datastores kept in another."""
+    return route_ops.residency_audit(prepare_requests(_t(spark, tables_dir, "search_requests")), _t(spark, tables_dir, "datastores"))
+
+
 # --- stored responses -----------------------------------------------------
 
 def _logs(spark, tables_dir):
@@ -172,6 +178,14 @@ def response_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.response_delay_quantiles(*_logs(spark, tables_dir))
 
 
+def quota_usage_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.quota_usage_by_project(*_logs(spark, tables_dir))
+
+
+def query_reformulations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.query_reformulations(*_logs(spark, tables_dir))
+
+
 # --- corpus and permissions -----------------------------------------------
 
 def _docs(spark, tables_dir):
@@ -224,6 +238,11 @@ def visible_docs_per_principal(spark: SparkSession, tables_dir: str) -> DataFram
                                               acl_ops.build_acl_index(_docs(spark, tables_dir)))
 
 
+def access_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unused access per principal, so that its owners can withdraw it."""
+    return usage.access_review(_t(spark, tables_dir, "principals"), _docs(spark, tables_dir), *_logs(spark, tables_dir))
+
+
 def acl_entry_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acl_ops.acl_entry_anomalies(_t(spark, tables_dir, "principals"), _docs(spark, tables_dir))
 
@@ -265,6 +284,13 @@ def build_term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _persist(spark, retr_ops.build_term_index(cur), "term_index", "datastore_id")
 
 
+def refresh_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the indexes of docs, apply the change feed to them, and return the refreshed term index."""
+    index = stored_index.store_index(stored_index.index_documents(_docs(spark, tables_dir)), fresh_path(spark, "search_index"))
+    index = stored_index.refreshed(index, _t(spark, tables_dir, "doc_updates"))
+    return stored_index.store_index(index, fresh_path(spark, "search_index")).term_index()
+
+
 def _search_inputs(spark, tables_dir):
     return (_t(spark, tables_dir, "search_requests"), _docs(spark, tables_dir),
             _t(spark, tables_dir, "datastores"))
@@ -312,6 +338,11 @@ def search_with_reranker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_plan.search(*_search_inputs(spark, tables_dir), reranker="saturated")
 
 
+def compare_with_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the logged requests and compare each answer with the service's."""
+    return usage.compare_with_service(*_logs(spark, tables_dir), _docs(spark, tables_dir), _t(spark, tables_dir, "datastores"))
+
+
 # --- judgments and evaluation ---------------------------------------------
 
 def _judgments(spark, tables_dir):
@@ -350,6 +381,23 @@ def ranker_target_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eval_ops.ranker_target_positions(_judgments(spark, tables_dir))
 
 
+def ranker_regressions_by_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return eval_ops.ranker_regressions(_judgments(spark, tables_dir))
+
+
+def tune_reranker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return eval_ops.tune_saturated(_judgments(spark, tables_dir))
+
+
+def evaluate_retrieval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluate_retrieval_op(_judgments(spark, tables_dir), _docs(spark, tables_dir))
+
+
+def evaluate_custom_rankers(spark: SparkSession, tables_dir: str, rankers: dict) -> DataFrame:
+    """Evaluations of the functions in ``rankers``, by name, written as JSON Lines."""
+    return _write_json_evaluations(spark, eval_ops.evaluate_functions(_judgments(spark, tables_dir), rankers), "custom_evaluations")
+
+
 def evaluate_rankers_by_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eval_ops.evaluate_rankers(_judgments(spark, tables_dir), by_set=True)
 

@@ -7,7 +7,7 @@ list denies everyone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permsearch.functions.arrays import explode_rows
@@ -26,9 +26,9 @@ def build_acl_index(docs: DataFrame) -> DataFrame:
                         "principal").select("principal", *DOC_KEY)
 
 
-def hit_datastore(name_col: str = "name"):
+def hit_datastore(name: str | Column = "name") -> Column:
     """The path segment after 'dataStores/' in a document resource name."""
-    return F.nullif(F.regexp_extract(F.col(name_col), r"dataStores/([^/]+)", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(name, r"dataStores/([^/]+)", 1), F.lit(""))
 
 
 def with_acl(hits: DataFrame, docs_current: DataFrame) -> DataFrame:

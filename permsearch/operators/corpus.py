@@ -109,7 +109,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
             .select(*DOC_KEY, "w.*"))
 
 
-def _applies(s_ts: Column, s_uid: Column, s_exists: Column, w_ts: Column, w_uid: Column) -> Column:
+def applies(s_ts: Column, s_uid: Column, s_exists: Column, w_ts: Column, w_uid: Column) -> Column:
     """A change applies to an absent document, or if it is newer than the state's version."""
     return (~s_exists | (w_ts > s_ts)
             | ((w_ts == s_ts) & s_uid.isNotNull() & (w_uid > s_uid)))
@@ -128,7 +128,7 @@ def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     j = s.join(w, DOC_KEY, "full_outer")
     s_exists = F.col("s.doc_key").isNotNull() | F.col("s.deleted").isNotNull()
     w_exists = F.col("w.update_id").isNotNull()
-    apply = w_exists & _applies(F.col("s.updated_ts"), F.col("s.version_uid"), s_exists,
+    apply = w_exists & applies(F.col("s.updated_ts"), F.col("s.version_uid"), s_exists,
                                 F.col("w.updated_ts"), F.col("w.update_id"))
     is_delete = F.col("w.op") == F.lit("delete")
     new_key = F.when(F.coalesce(F.col("s.base_key"), F.lit(False)), F.col("s.doc_key")) \

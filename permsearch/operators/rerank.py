@@ -57,18 +57,24 @@ def score_prefix_tf(query: Column, title: Column, snippet: Column) -> Column:
     return F.aggregate(ts, F.lit(0.0), step)
 
 
-def score_saturated(query: Column, title: Column, snippet: Column) -> Column:
-    """15 if the whole stripped query is in the title, plus per distinct term
-    (in code-point order) 6·ln(1 + title count) + 2·ln(1 + snippet count);
-    rounded to 6 places so that ties are repeatable."""
-    q = F.lower(strip_ws(query))
+def saturated_parts(query: Column, title: Column, snippet: Column) -> Column:
+    """What ``score_saturated`` weighs: whether the title holds the whole query,
+    and per distinct term (in code-point order) ln(1 + count) in title and snippet."""
     ts = F.array_sort(F.array_distinct(ws_split(F.lower(query))))
-    base = F.when(F.contains(title, q), F.lit(15.0)).otherwise(F.lit(0.0))
+    return F.struct(F.contains(title, F.lower(strip_ws(query))).alias("phrase"), F.transform(ts, lambda t: F.struct(
+        F.log1p(count_occurrences(title, t)).alias("title"), F.log1p(count_occurrences(snippet, t)).alias("snippet"))).alias("terms"))
 
-    def step(acc, t):
-        return (acc + F.lit(6.0) * F.log1p(count_occurrences(title, t))
-                + F.lit(2.0) * F.log1p(count_occurrences(snippet, t)))
-    return F.round(F.aggregate(ts, base, step), 6)
+
+def weigh(parts: Column, phrase: Column, title: Column, snippet: Column) -> Column:
+    """Weighted sum of ``saturated_parts``, rounded to 6 places so that ties are repeatable."""
+    base = F.when(parts["phrase"], phrase).otherwise(F.lit(0.0))
+    return F.round(F.aggregate(parts["terms"], base, lambda acc, t: acc + title * t["title"] + snippet * t["snippet"]), 6)
+
+
+def score_saturated(query: Column, title: Column, snippet: Column) -> Column:
+    """15 if the whole stripped query is in the title, plus per distinct term
+    6·ln(1 + title count) + 2·ln(1 + snippet count)."""
+    return weigh(saturated_parts(query, title, snippet), F.lit(15.0), F.lit(6.0), F.lit(2.0))
 
 
 RERANKERS: dict[str, Scorer] = {
