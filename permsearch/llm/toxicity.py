@@ -148,10 +148,14 @@ def held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
 
 
-def train_on_labels(documents: DataFrame, labels: DataFrame) -> FactorizationMachine:
-    """Fit a machine on the labelled documents that aren't held out."""
-    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("label")).dropDuplicates(["doc_id"])
-    return train(documents.select("doc_id", "text").join(known, "doc_id").where(~held_out()))
+def train_on_labels(documents: DataFrame, labels: DataFrame, most: int = MOST_TEXTS) -> FactorizationMachine:
+    """Fit a machine on up to ``most`` labelled documents that aren't held out.
+
+    They are chosen by their ids, so that no other text is moved.
+    """
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("label")).dropDuplicates(["doc_id"]).where(~held_out())
+    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return train(documents.select("doc_id", "text").join(chosen, "doc_id"), most)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
