@@ -10,21 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permsearch.llm.common import stored
-from permsearch.llm.links import cells, components, countable, each_cell, linked, shared
+from permsearch.llm.links import cells, components, countable, each_cell, linked
 
 #: Reference points grow with the root of the number of vectors, up to so many.
 MOST_PIVOTS = 4_096
-NEAREST, SHARED = 8, 2
+NEAREST = 8
 BLOCK = 1_000
 
 
+def spread(points: np.ndarray, most: float) -> np.ndarray:
+    """The unit vectors ``points`` without those whose cosine with an earlier one that stays is ``most`` or more."""
+    stays = np.ones(len(points), bool)
+    for k, point in enumerate(points):
+        if stays[k]:
+            stays[k + 1:] &= points[k + 1:] @ point < most
+    return points[stays]
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """Link vectors of one label whose cosine is ``least`` or more; one row per vector.
 
     ``vectors`` holds vec_id, embedding and label; other columns are ignored.
     Each vector is described by its ``NEAREST`` reference points, which are
-    vectors themselves.  Vectors that share ``SHARED`` of them are compared in
-    double precision.  Equal vectors stand for each other, so that many copies
+    vectors themselves.  Vectors that share one are compared in double
+    precision.  Reference points lie more than twice as far apart as linked
+    vectors, so that a large group of near-equal vectors has few of them and its
+    members share them.  Equal vectors stand for each other, so that many copies
     cost no more than one.
 
     Null labels, and vectors that are null, empty, zero or not finite, link
@@ -44,7 +55,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     pivots: dict[int, list] = {}
     for (p,) in distinct.orderBy(F.xxhash64("id")).limit(points).select("embedding").collect():
         pivots.setdefault(len(p), []).append(np.array(p) / np.abs(p).max())
-    tables = {size: (v := np.stack(found)) / np.linalg.norm(v, axis=1)[:, None] for size, found in pivots.items()}
+    tables = {size: spread((v := np.stack(found)) / np.linalg.norm(v, axis=1)[:, None], 4 * least - 3) for size, found in pivots.items()}
+    reach = (2 - 2 * least) ** 0.5  # the distance of linked unit vectors at most
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -54,9 +66,14 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
                 at = np.flatnonzero(sizes == size)
                 v = np.stack(frame["embedding"].iloc[at].to_list())
                 v /= np.abs(v).max(axis=1)[:, None]
-                near = np.argsort(-(v @ tables[size].T), axis=1, kind="stable")[:, :NEAREST]
-                for k, found in zip(at, near):
-                    nearest[k] = found.tolist()
+                v /= np.linalg.norm(v, axis=1)[:, None]
+                cosines = v @ tables[size].T
+                near = np.argsort(-cosines, axis=1, kind="stable")[:, :NEAREST]
+                away = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(cosines, near[:, :2], axis=1), 0))
+                # where the second point is so much farther, all linked vectors have the same first one
+                clear = away[:, -1] - away[:, 0] > 2 * reach
+                for k, found, first in zip(at, near, clear):
+                    nearest[k] = found[:1 if first else NEAREST].tolist()
             yield frame[["id", "label", "copies", "embedding"]].assign(pivots=nearest)
 
     index = distinct.drop("vec_id").mapInPandas(describe, "id long, label int, copies long, embedding array<double>, pivots array<int>")
@@ -64,9 +81,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cell in each_cell(frames):
-            lists, n = cell["pivots"].to_list(), len(cell)
-            common = shared(np.repeat(np.arange(n), [len(p) for p in lists]), np.concatenate(lists), n)
-            candidates = countable(cell, lists) & (common >= min(SHARED, len(lists[0])))
+            candidates = countable(cell, cell["pivots"].to_list())
             if candidates.any():
                 v = np.stack(cell["embedding"].to_list())
                 v /= np.abs(v).max(axis=1)[:, None]

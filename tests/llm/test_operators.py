@@ -145,6 +145,18 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[k] == 0 for k in (900, 901, 902, 903, 905))
 
 
+def test_near_vectors_of_a_large_group_are_linked(spark):
+    rng = np.random.default_rng(6)
+    group = rng.normal(size=64) + rng.normal(scale=.11, size=(4000, 64))  # all distinct, cosines around 0.99
+    v = np.concatenate([group, rng.normal(size=(4000, 64))])
+    rows = spark.createDataFrame([(k, x.tolist(), 1) for k, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in pivots.near_vectors(rows).collect()}
+    unit = v / np.linalg.norm(v, axis=1)[:, None]
+    true = (unit @ unit.T >= .98).sum(axis=1) - 1
+    found = np.array([got[k] for k in range(len(v))])
+    assert true.sum() > 10_000_000 and (found <= true).all() and found.sum() >= .99 * true.sum()
+
+
 def test_similar_documents_equal_brute_force(spark, documents):
     rng = random.Random(4)
     texts = []
