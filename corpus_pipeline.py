@@ -30,10 +30,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """Keep one document of each group of near copies, the one with the smallest doc_id.
 
     Rows that repeat an id and its text count as one; documents without words
-    and without an id stay.
+    and without an id stay.  Where an id stands for several texts, only those
+    that are near copies go.
     """
-    dropped = similar_documents(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    dropped = similar_documents(docs).where("not kept").select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct()
+    same = (F.col("doc_id") == F.col("copy_id")) & (F.xxhash64("text") == F.col("copy_hash"))
+    return docs.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

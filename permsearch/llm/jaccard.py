@@ -77,7 +77,8 @@ def similar_documents(documents: DataFrame, words: int = 5, least: float = 0.8,
     Sketches settle clearly different pairs; the rest is compared by all
     shingles.  Texts with equal shingles stand for each other.
 
-    Returns doc_id, n_links (documents linked directly), class_id (the smallest
+    Returns doc_id, text_hash (xxhash64 of the text, which tells rows that share
+    an id apart), n_links (documents linked directly), class_id (the smallest
     doc_id reachable by links) and kept (whether that is its own).  Case and
     white space don't count.  A text of fewer words is one shingle; texts
     without words, null ones among them, link with nothing.  Repeated rows are
@@ -150,11 +151,11 @@ def similar_documents(documents: DataFrame, words: int = 5, least: float = 0.8,
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     known = each.join(smallest, "component").join(links, "id", "left").select(
         "id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return (members.select("doc_id", "id").join(known, "id", "left")
-            .select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "doc_id").alias("class_id"))
+    return (members.select("doc_id", "text_hash", "id").join(known, "id", "left")
+            .select("doc_id", "text_hash", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "doc_id").alias("class_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id"))))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-equal documents: five-word shingles, similarity of 0.8 or more."""
-    return similar_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return similar_documents(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("text_hash")

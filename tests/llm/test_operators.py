@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from permsearch.llm import (byte_bpe, fingerprints, jaccard, packing, pieces, pivots, pseudonyms, sharding, toxicity, warc,
                             wavelet)
 
@@ -172,6 +173,13 @@ def test_similar_documents_equal_brute_force(spark, documents):
     assert jaccard.similar_documents(documents.limit(0)).count() == 0
 
 
+def test_only_the_near_copy_of_a_repeated_id_goes(spark):
+    first, other = (" ".join(f"{w}{k}" for k in range(120)) for w in "ab")
+    docs = spark.createDataFrame([(1, first), (5, first + " x"), (5, other), (6, None)], "doc_id long, text string")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in got} == {(1, first), (5, other), (6, None)}
+
+
 def test_machine_finds_toxic_words_and_pairs():
     rng, terms = random.Random(5), toxicity.Terms()
     texts, labels = [], []
