@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from permsearch.llm.common import slices, stored, text_or_empty
-from permsearch.llm.pieces import WORDS, piece_encoder
+from permsearch.llm.word_bpe import word_encoder
 
 BLOCK = 512  # bits between two stored ranks
 #: A shard is closed once it holds so many tokens; one longer document makes a longer shard.
@@ -24,27 +24,25 @@ class WaveletMatrix:
 
     Each plane is in the order that the planes above leave: zeros first, then
     ones.  ``ranks`` holds the ones before every block of a plane, so that a
-    rank takes one stored number and the bits of one block.
+    rank takes one stored number and the bits of one block, and a select a
+    search of these numbers and the bits of one block.
     """
 
-    def __init__(self, planes: list[np.ndarray], length: int):
-        self.planes, self.length = planes, length  # packed bits
-        blocks = -(-length // BLOCK)
-        self.ranks = []
-        for plane in planes:
-            padded = np.zeros(blocks * BLOCK // 8, np.uint8)
-            padded[:len(plane)] = plane
-            ones = np.bitwise_count(padded).reshape(blocks, -1).sum(axis=1, dtype=np.int64)
-            self.ranks.append(np.concatenate([[0], np.cumsum(ones)]))
+    def __init__(self, planes: list[np.ndarray], ranks: list[np.ndarray], length: int):
+        self.planes, self.ranks, self.length = planes, ranks, length  # packed bits
 
     @classmethod
     def build(cls, values: np.ndarray, digits: int) -> WaveletMatrix:
-        planes, rest = [], values.astype(np.uint16 if digits <= 16 else np.uint32)
+        planes, ranks, rest = [], [], values.astype(np.uint16 if digits <= 16 else np.uint32)
+        blocks = -(-len(values) // BLOCK)
         for digit in reversed(range(digits)):
             ones = (rest >> digit & 1).astype(bool)
             planes.append(np.packbits(ones))
+            padded = np.zeros(blocks * BLOCK // 8, np.uint8)
+            padded[:len(planes[-1])] = planes[-1]
+            ranks.append(np.append(0, np.cumsum(np.bitwise_count(padded).reshape(blocks, -1).sum(axis=1, dtype=np.int64))).astype("<u4"))
             rest = np.concatenate([rest[~ones], rest[ones]])
-        return cls(planes, len(values))
+        return cls(planes, ranks, len(values))
 
     def rank(self, plane: int, at: int) -> int:
         """Ones in the first ``at`` bits of a plane."""
@@ -52,6 +50,15 @@ class WaveletMatrix:
         bits = np.unpackbits(self.planes[plane][block * BLOCK // 8:(at + 7) // 8])[:at - block * BLOCK]
         return int(self.ranks[plane][block]) + int(bits.sum())
 
+    def select(self, plane: int, bit: int, nth: int) -> int:
+        """Where the bit ``nth`` (from 0) of those equal to ``bit`` stands in a plane."""
+        before = self.ranks[plane].astype(np.int64)
+        if not bit:
+            before = np.minimum(np.arange(len(before)) * BLOCK, self.length) - before
+        block = int(np.searchsorted(before, nth, side="right")) - 1
+        bits = np.unpackbits(self.planes[plane][block * BLOCK // 8:(block + 1) * BLOCK // 8])[:self.length - block * BLOCK]
+        return block * BLOCK + int(np.flatnonzero(bits == bit)[nth - int(before[block])])
+
     def access(self, at: int) -> int:
         """The value at position ``at``."""
         value = 0
@@ -78,17 +85,17 @@ class WaveletMatrix:
         first, last = self.span(value, self.length if before is None else before)
         return last - first
 
+    def position(self, value: int, nth: int) -> int:
+        """Where the copy ``nth`` (from 0) of ``value`` stands."""
+        at = self.span(value, self.length)[0] + nth
+        for k in reversed(range(len(self.planes))):
+            bit = value >> len(self.planes) - 1 - k & 1
+            at = self.select(k, bit, at - (self.length - int(self.ranks[k][-1])) * bit)
+        return at
+
     def positions(self, value: int) -> np.ndarray:
         """Every position of ``value``, ascending."""
-        first, last = self.span(value, self.length)
-        found = np.arange(first, last)
-        for k in reversed(range(len(self.planes))):
-            bits = np.unpackbits(self.planes[k], count=self.length).astype(bool)
-            if value >> len(self.planes) - 1 - k & 1:
-                found = np.flatnonzero(bits)[found - (self.length - int(self.ranks[k][-1]))]
-            else:
-                found = np.flatnonzero(~bits)[found]
-        return found
+        return np.array([self.position(value, k) for k in range(self.count(value))], np.int64)
 
     def values(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane up."""
@@ -102,58 +109,63 @@ class WaveletMatrix:
         return rest.astype(np.uint32)
 
     def to_bytes(self) -> bytes:
-        return struct.pack("<QB", self.length, len(self.planes)) + b"".join(p.tobytes() for p in self.planes)
+        return struct.pack("<QB", self.length, len(self.planes)) + b"".join(a.tobytes() for both in zip(self.planes, self.ranks) for a in both)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> WaveletMatrix:
         length, digits = struct.unpack_from("<QB", data)
-        size = -(-length // 8)
-        return cls([np.frombuffer(data, np.uint8, size, 9 + k * size) for k in range(digits)], length)
+        size, blocks = -(-length // 8), -(-length // BLOCK) + 1
+        starts = [9 + k * (size + 4 * blocks) for k in range(digits)]
+        return cls([np.frombuffer(data, np.uint8, size, at) for at in starts], [np.frombuffer(data, "<u4", blocks, at + size) for at in starts], length)
 
 
 def write_shards(documents: DataFrame, vocabulary: str, end_id: int, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Encode ``text``, append ``end_id`` to each document, and store the ids in ascending doc_id order.
 
-    Returns the stored shards: part and shard give their order, doc_ids and
-    lengths their documents, and ``matrix`` the wavelet matrix of all their
-    ids.  Documents are never split.  A null text is empty and yields the end
+    Returns the stored shards: part and shard give their order, before the ids
+    in earlier shards of the part, doc_ids and lengths their documents, and
+    ``matrix`` the wavelet matrix of all their ids.  Documents are never split.  A null text is empty and yields the end
     id alone; null ids sort first; of equal ids any may come first; other
     columns are ignored.  Without documents there are no shards.
     """
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = piece_encoder(vocabulary, WORDS)
-        end, digits = np.array([end_id], "<u4").tobytes(), max(encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length()
-        part, shard, doc_ids, ids, size = None, 0, [], [], 0
+        encoder = word_encoder(vocabulary)
+        end, digits = np.array([end_id], "<u4"), max(encoder.size - 1, end_id).bit_length()
+        part, shard, before, doc_ids, ids, size = None, 0, 0, [], [], 0
 
         def closed() -> pd.DataFrame:
-            matrix = WaveletMatrix.build(np.frombuffer(b"".join(ids), "<u4"), digits).to_bytes()
-            return pd.DataFrame({"part": [part], "shard": [shard], "doc_ids": [doc_ids],
-                                 "lengths": [[len(x) // 4 for x in ids]], "matrix": [matrix]})
+            matrix = WaveletMatrix.build(np.concatenate([part for found in ids for part in (found, end)]), digits).to_bytes()
+            return pd.DataFrame({"part": [part], "shard": [shard], "before": [before], "doc_ids": [doc_ids],
+                                 "lengths": [[len(found) + 1 for found in ids]], "matrix": [matrix]})
 
         for some in slices(frames, "text", 2_000_000):
             part = int(some["part"].iloc[0])
-            for doc_id, found in zip(some["doc_id"].astype(object).where(some["doc_id"].notna(), None), encoder.encode(some["text"].tolist())):
+            for doc_id, text in zip(some["doc_id"].astype(object).where(some["doc_id"].notna(), None), some["text"]):
                 doc_ids.append(None if doc_id is None else int(doc_id))
-                ids.append(found + end)
-                size += len(ids[-1]) // 4
+                ids.append(encoder.encode(text))
+                size += len(ids[-1]) + 1
                 if size >= shard_tokens:
                     yield closed()
-                    shard, doc_ids, ids, size = shard + 1, [], [], 0
+                    shard, before, doc_ids, ids, size = shard + 1, before + size, [], [], 0
         if ids:
             yield closed()
 
     line = (documents.select("doc_id", text_or_empty().alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
             .withColumn("part", F.spark_partition_id()))
-    return stored(line.mapInPandas(build, "part int, shard int, doc_ids array<long>, lengths array<long>, matrix binary"),
+    return stored(line.mapInPandas(build, "part int, shard int, before long, doc_ids array<long>, lengths array<long>, matrix binary"),
                   "token_shards")
 
 
+def with_starts(shards: DataFrame) -> DataFrame:
+    """Add ``first``, the ids in all earlier shards; the matrices stay where they are."""
+    size = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per writing task
+    parts = shards.groupBy("part").agg(F.sum(size).alias("size")).select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("parts_before"))
+    return shards.join(F.broadcast(parts), "part").withColumn("first", F.col("parts_before") + F.col("before"))
+
+
 def read_documents(shards: DataFrame) -> DataFrame:
     """One row per document of stored shards: doc_id, start (ids of all documents before it) and token_ids."""
-    before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
-    starts = shards.select("part", "shard", F.coalesce(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))
-                                                       .over(before), F.lit(0)).alias("first"))
-
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard in (row for frame in frames for row in frame.itertuples()):
             ids = WaveletMatrix.from_bytes(shard.matrix).values().astype("<u4")
@@ -162,7 +174,18 @@ def read_documents(shards: DataFrame) -> DataFrame:
                                 "start": shard.first + ends - shard.lengths,
                                 "token_ids": [ids[b - n:b].tobytes() for b, n in zip(ends, shard.lengths)]})
 
-    return shards.join(starts, ["part", "shard"]).mapInPandas(read, "doc_id long, start long, token_ids binary")
+    return with_starts(shards).mapInPandas(read, "doc_id long, start long, token_ids binary")
+
+
+def find_token(shards: DataFrame, token_id: int) -> DataFrame:
+    """Where a token occurs: doc_id and position within the document, found without decoding any shard."""
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for shard in (row for frame in frames for row in frame.itertuples()):
+            found, ends = WaveletMatrix.from_bytes(shard.matrix).positions(token_id), np.cumsum(shard.lengths)
+            document = np.searchsorted(ends, found, side="right")
+            yield pd.DataFrame({"doc_id": pd.array([shard.doc_ids[k] for k in document], "Int64"), "position": found - (ends - shard.lengths)[document]})
+
+    return shards.select("doc_ids", "lengths", "matrix").mapInPandas(find, "doc_id long, position long")
 
 
 def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

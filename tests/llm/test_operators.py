@@ -7,10 +7,11 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from permsearch.llm import (byte_bpe, fingerprints, jaccard, packing, pieces, pivots, pseudonyms, sharding, toxicity, warc,
-                            wavelet)
+from permsearch.llm import (byte_bpe, fingerprints, jaccard, packing, pivots, pseudonyms, sharding, toxicity, warc, wavelet,
+                            word_bpe)
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(VOCABULARIES, "byte_bpe_50k.tiktoken")
@@ -33,15 +34,15 @@ def odd_texts(n=3000):
     return ["".join(rng.choice(letters) for _ in range(rng.randint(0, 25))) for _ in range(n)]
 
 
-@pytest.mark.parametrize("path, boundaries", [(WORDS, pieces.WORDS), (BYTES, pieces.SPACED_WORDS)])
-def test_word_by_word_encoding_equals_the_library(path, boundaries):
-    encoder, texts = pieces.PieceEncoder(path, boundaries), odd_texts()
-    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [e.ids for e in expected]
+def test_word_ids_equal_the_library():
+    encoder, texts = word_bpe.WordEncoder(WORDS), odd_texts() + TEXTS[1:]
+    expected = encoder.library.encode_batch(texts, add_special_tokens=False)
+    assert [encoder.encode(t).tolist() for t in texts] == [e.ids for e in expected]
 
 
 def test_byte_ids_equal_the_library_and_decode(spark, documents):
-    library = pieces.PieceEncoder(BYTES, pieces.WORDS).tokenizer
+    library = Tokenizer.from_file(BYTES)
+    library.encode_special_tokens = True
     for text in odd_texts(500) + TEXTS[1:]:
         expected = library.encode(text, add_special_tokens=False).ids
         assert byte_bpe.token_ids(text, BYTES).tolist() == byte_bpe.token_ids(text, RANKS).tolist() == expected
@@ -56,13 +57,19 @@ def test_wavelet_matrix_answers_and_round_trip(spark, documents):
     assert (matrix.values() == values).all()
     assert [matrix.access(k) for k in range(0, 3000, 97)] == values[::97].tolist()
     assert matrix.count(7, 1234) == (values[:1234] == 7).sum() and matrix.count(63) == 0
-    assert matrix.positions(7).tolist() == np.flatnonzero(values == 7).tolist()
-    got = wavelet.read_documents(wavelet.write_shards(documents, WORDS, 1, shard_tokens=10)).orderBy("start").collect()
+    assert matrix.positions(7).tolist() == np.flatnonzero(values == 7).tolist() and matrix.positions(63).tolist() == []
+    assert matrix.positions(0).tolist() == np.flatnonzero(values == 0).tolist()
+    shards, library = wavelet.write_shards(documents, WORDS, 1, shard_tokens=10), word_bpe.WordEncoder(WORDS).library
+    got = wavelet.read_documents(shards).orderBy("start").collect()
     assert len(got) == 10 and got[0].doc_id is None
-    at = 0
+    texts = {**dict(enumerate(TEXTS)), None: "no id"}
+    at, short = 0, []
     for row in got:
-        assert row.start == at
-        at += len(row.token_ids) // 4
+        ids = np.frombuffer(row.token_ids, "<u4").tolist()
+        assert row.start == at and ids == library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids + [1]
+        at += len(ids)
+        short += [(row.doc_id, k) for k, i in enumerate(ids) if i == library.token_to_id("short</w>")]
+    assert sorted(tuple(r) for r in wavelet.find_token(shards, library.token_to_id("short</w>")).collect()) == sorted(short) != []
     assert wavelet.read_documents(wavelet.write_shards(documents.limit(0), WORDS, 1)).count() == 0
 
 
