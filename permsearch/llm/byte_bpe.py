@@ -19,10 +19,14 @@ from permsearch.llm.common import slices, text_or_empty
 # The split pattern that belongs to the vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+WHOLE = r"(?s).+"
+
 #: Longer texts are encoded in parts of about so many characters.
 LONG = 200_000
 # A single space between two solid characters always starts a match of PATTERN.
 SAFE = re.compile(r"(?<=[\S\x1c-\x1f]) (?=[\S\x1c-\x1f])")
+# PATTERN steps back through white space character by character, which the library can't do for about a million of them.
+WHITE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
 
 def byte_values() -> dict[str, int]:
@@ -48,34 +52,42 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=4)
-def encoding(path: str):
+def encoding(path: str, pattern: str = PATTERN):
     """The encoder of a vocabulary file, once per worker process."""
     import tiktoken
 
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=read_ranks(path), special_tokens={})
+
 
+def parts(text: str, long: int = LONG) -> Iterator[tuple[str, str]]:
+    """``text`` in parts that encode on their own to the ids of the whole, each with the pattern that splits it.
 
-def parts(text: str, long: int = LONG) -> Iterator[str]:
-    """``text`` in parts that encode on their own to the ids of the whole."""
+    A long run of white space is one match of PATTERN, but for its last
+    character if something follows.
+    """
     first = 0
-    while len(text) - first > long and (cut := SAFE.search(text, first + long)):
-        yield text[first:cut.start()]
-        first = cut.start()
-    yield text[first:]
+    for run in [*WHITE.finditer(text), None]:
+        last = run.start() if run else len(text)
+        while last - first > long and (cut := SAFE.search(text, first + long, last)):
+            yield text[first:cut.start()], PATTERN
+            first = cut.start()
+        yield text[first:last], PATTERN
+        if run:
+            first = run.end() - (run.end() < len(text))
+            yield text[last:first], WHOLE
 
 
 def token_ids(text: str, vocabulary: str) -> np.ndarray:
     """The ids of one text as unsigned 32-bit integers; special tokens are ordinary text."""
-    encode = encoding(vocabulary).encode_to_numpy
-    found = [encode(part, disallowed_special=()) for part in parts(text)]
+    found = [encoding(vocabulary, pattern).encode_to_numpy(part, disallowed_special=()) for part, pattern in parts(text)]
     return found[0] if len(found) == 1 else np.concatenate(found)
 
 
 def encode_texts(texts: DataFrame, rank_file: str) -> DataFrame:
     """Add ``token_ids`` to each row: its ``text``'s ids as little-endian unsigned 32-bit integers.
 
-    A null text counts as empty and has no ids.  All other columns stay; one
-    already named ``token_ids`` is replaced.  ``rank_file`` must exist on every
+    A null text counts as empty and has no ids.  Texts of any length are encoded
+    whole, in parts.  All other columns stay; one already named ``token_ids`` is replaced.  ``rank_file`` must exist on every
     machine.
     """
     kept = texts.drop("token_ids")

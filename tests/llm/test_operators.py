@@ -46,11 +46,23 @@ def test_byte_ids_equal_the_library_and_decode(spark, documents):
     for text in odd_texts(500) + TEXTS[1:]:
         expected = library.encode(text, add_special_tokens=False).ids
         assert byte_bpe.token_ids(text, BYTES).tolist() == byte_bpe.token_ids(text, RANKS).tolist() == expected
-    assert "".join(byte_bpe.parts(LONG, 1000)) == LONG
+    assert "".join(part for part, _ in byte_bpe.parts(LONG, 1000)) == LONG
+    for text in ["a" + " " * 3000 + "b", "\n" * 2999, " \t" * 1500 + "1", "x" + "\u3000" * 1200 + "\x1c", " " * 1000 + "'s" + "\n" * 1001 + " 9 "]:
+        assert byte_bpe.token_ids(text, BYTES).tolist() == library.encode(text, add_special_tokens=False).ids
     got = byte_bpe.decode_ids(byte_bpe.encode_texts(documents, RANKS), RANKS).collect()
     assert len(got) == 10 and all(bytes(r.decoded).decode() == (r.text or "") for r in got)
 
 
+def test_a_million_line_ends_are_encoded(spark):
+    text = "first" + "\n" * 1_200_000 + "last"
+    row = byte_bpe.decode_ids(byte_bpe.encode_texts(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANKS), RANKS).first()
+    assert bytes(row.decoded).decode() == text
+    ids = np.frombuffer(row.token_ids, "<u4").tolist()
+    few = Tokenizer.from_file(BYTES).encode("first" + "\n" * 1_201 + "last", add_special_tokens=False).ids
+    assert ids[:1] == few[:1] and ids[-2:] == few[-2:]
+    assert sum(r.length for r in packing.cut_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), BYTES, 0, 2048).collect()) == len(ids) + 1
+
+
 def test_wavelet_matrix_answers_and_round_trip(spark, documents):
     values = np.random.default_rng(1).integers(0, 40, 3000).astype(np.uint32)
     matrix = wavelet.WaveletMatrix.from_bytes(wavelet.WaveletMatrix.build(values, 6).to_bytes())
