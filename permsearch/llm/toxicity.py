@@ -18,12 +18,14 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Hash buckets of the terms.
 BUCKETS = 1 << 20
 #: Labelled texts that a model is fitted on at most, chosen by a hash of their id.
-MOST_TEXTS = 20_000
+MOST_TEXTS = 10_000
 #: Terms found in fewer of those texts have no weight.
 LEAST_TEXTS = 6
-#: So have terms whose share of toxic texts is within so many standard deviations of the share of all.
-USUAL = 4.0
-FACTORS, EPOCHS, BATCH, RATE, SHRINK = 8, 12, 256, 0.02, 1e-4
+#: Texts seen while fitting, each several times if there are fewer.
+SEEN = 40_000
+FACTORS, BATCH, RATE = 8, 256, 0.02
+#: What a term's weight and its vector must be worth to differ from zero.
+LEAST_WEIGHT, LEAST_VECTOR = 2e-3, 3e-3
 
 
 class Terms:
@@ -65,6 +67,13 @@ class FactorizationMachine:
         value = self.bias + np.bincount(row, self.weights[column], rows) + ((together ** 2).sum(axis=1) - alone) / 2
         return np.clip(value, -30, 30), together
 
+    def compact(self) -> FactorizationMachine:
+        """The same machine without terms that count nothing."""
+        stays = (self.weights != 0) | self.vectors.any(axis=1)
+        stays[0] = True
+        number = np.where(stays, np.cumsum(stays) - 1, 0).astype(np.int32)
+        return FactorizationMachine(number[self.column], self.bias, self.weights[stays], self.vectors[stays])
+
 
 def term_counts(texts: list[np.ndarray]) -> np.ndarray:
     """In how many texts each bucket's terms occur."""
@@ -75,22 +84,25 @@ def term_counts(texts: list[np.ndarray]) -> np.ndarray:
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> FactorizationMachine:
-    """Fit by logistic loss with adaptive steps; without both classes every text gets the share of ones."""
+    """Fit by logistic loss with adaptive steps; without both classes every text gets the share of ones.
+
+    All frequent terms take part, those too that look ordinary alone, as a pair
+    of them may not.  After each step weights and vectors shrink by a fixed
+    amount, down to zero, so that only terms that keep telling something count.
+    """
     share = float(np.clip(labels.mean() if len(labels) else 0, 1e-3, 1 - 1e-3))
-    found, positive = term_counts(texts), term_counts([t for t, label in zip(texts, labels) if label])
-    unusual = np.abs(positive - found * share) > USUAL * np.sqrt(found * share * (1 - share))
-    frequent = np.flatnonzero((found >= LEAST_TEXTS) & unusual)
+    frequent = np.flatnonzero(term_counts(texts) >= LEAST_TEXTS)
     column = np.zeros(BUCKETS, np.int32)
     column[frequent] = np.arange(1, len(frequent) + 1)
     random = np.random.default_rng(seed)
     model = FactorizationMachine(column, float(np.log(share / (1 - share))), np.zeros(len(frequent) + 1),
-                                 random.normal(0, 0.01, (len(frequent) + 1, FACTORS)))
+                                 random.normal(0, 0.005, (len(frequent) + 1, FACTORS)))
     if len(set(labels.tolist())) < 2:
         model.vectors[:] = 0
         return model
     columns = [c[c > 0] for c in (column[t] for t in texts)]
     squares_w, squares_v = np.full(len(model.weights), 1e-6), np.full(len(model.weights), 1e-6)
-    for _ in range(EPOCHS):
+    for _ in range(max(2, SEEN // len(columns))):
         for some in np.array_split(random.permutation(len(columns)), -(-len(columns) // BATCH)):
             row = np.repeat(np.arange(len(some)), [len(columns[k]) for k in some])
             if not len(row):
@@ -100,14 +112,17 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Factoriza
             error = 1 / (1 + np.exp(-value)) - labels[some]
             model.bias -= RATE * error.mean()
             own, own_at = np.unique(at, return_inverse=True)
-            step_w = np.bincount(own_at, error[row]) / len(some) + SHRINK * model.weights[own]
+            step_w = np.bincount(own_at, error[row]) / len(some)
             pulls = error[row, None] * (together[row] - model.vectors[at])
-            step_v = np.stack([np.bincount(own_at, p) for p in pulls.T], axis=1) / len(some) + SHRINK * model.vectors[own]
+            step_v = np.stack([np.bincount(own_at, p) for p in pulls.T], axis=1) / len(some)
             squares_w[own] += step_w ** 2
             squares_v[own] += (step_v ** 2).mean(axis=1)
-            model.weights[own] -= 5 * RATE * step_w / np.sqrt(squares_w[own])
-            model.vectors[own] -= RATE * step_v / np.sqrt(squares_v[own])[:, None]
-    return model
+            rate_w, rate_v = 5 * RATE / np.sqrt(squares_w[own]), RATE / np.sqrt(squares_v[own])
+            weights, vectors = model.weights[own] - rate_w * step_w, model.vectors[own] - rate_v[:, None] * step_v
+            model.weights[own] = np.sign(weights) * np.maximum(np.abs(weights) - rate_w * LEAST_WEIGHT, 0)
+            lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
+            model.vectors[own] = vectors * np.maximum(1 - rate_v * LEAST_VECTOR / lengths, 0)[:, None]
+    return model.compact()
 
 
 def train(labelled: DataFrame, most: int = MOST_TEXTS) -> FactorizationMachine:
@@ -151,9 +166,10 @@ def held_out() -> Column:
 def train_on_labels(documents: DataFrame, labels: DataFrame, most: int = MOST_TEXTS) -> FactorizationMachine:
     """Fit a machine on up to ``most`` labelled documents that aren't held out.
 
-    They are chosen by their ids, so that no other text is moved.
+    They are chosen by their ids, so that no other text is moved.  A document
+    with several labels is toxic if one of them says so.
     """
-    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("label")).dropDuplicates(["doc_id"]).where(~held_out())
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label")).where(~held_out())
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     return train(documents.select("doc_id", "text").join(chosen, "doc_id"), most)
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -199,16 +200,38 @@ def test_only_the_near_copy_of_a_repeated_id_goes(spark):
     assert {(r.doc_id, r.text) for r in got} == {(1, first), (5, other), (6, None)}
 
 
-def test_machine_finds_toxic_words_and_pairs():
-    rng, terms = random.Random(5), toxicity.Terms()
-    texts, labels = [], []
-    for k in range(3000):
-        words = [f"{rng.choice('abcdefgh')}{rng.randint(0, 300)}q" for _ in range(40)]
-        words = ["".join(chr(97 + int(c)) if c.isdigit() else c for c in w) for w in words]
+def made_up_posts(n, seed=5):
+    """Texts with two words that are toxic only together: with either, as many texts are toxic as without it."""
+    rng = random.Random(seed)
+    for _ in range(n):
+        words = ["".join(rng.choice("abcdefghij") for _ in range(3)) + "q" for _ in range(40)]
         a, b = rng.random() < .4, rng.random() < .4
-        texts.append(terms.of(" ".join(words + ["insultword"] * a + ["groupname"] * b)))
-        labels.append(float(a and b))  # neither word alone is toxic
-    labels = np.array(labels)
-    model = toxicity.fit(texts[:2000], labels[:2000])
-    assert ((model.scores(texts[2000:]) >= .5) == labels[2000:]).mean() > .95
+        toxic = a and b or not (a or b) and rng.random() < 2 / 3
+        yield " ".join(words + ["insultword"] * a + ["groupname"] * b + ["slurword"] * (toxic and not (a and b))), int(toxic), a
+
+
+def test_machine_finds_words_that_are_toxic_only_together():
+    terms, posts = toxicity.Terms(), list(made_up_posts(4000))
+    labels = np.array([toxic for _, toxic, _ in posts], float)
+    alone = np.array([a for _, _, a in posts])
+    assert abs(labels[alone].mean() - labels.mean()) < 4 * (labels.mean() * (1 - labels.mean()) / alone.sum()) ** .5  # looks ordinary
+    texts = [terms.of(text) for text, _, _ in posts]
+    model = toxicity.fit(texts[:3000], labels[:3000])
+    assert ((model.scores(texts[3000:]) >= .5) == labels[3000:]).mean() > .97
     assert len(toxicity.fit([], np.zeros(0)).scores([terms.of("")])) == 1
+
+
+def test_no_label_of_a_held_out_document_is_learnt(spark):
+    posts = [(k, text, toxic) for k, (text, toxic, _) in enumerate(made_up_posts(1500))]
+    docs = spark.createDataFrame([(k, text, "x") for k, text, _ in posts] + [(None, None, "x"), (9000, "", "x")], "doc_id long, text string, toxicity string")
+    held = {r.doc_id for r in docs.where(toxicity.held_out()).collect()}
+    assert held == {k for k in [*range(1500), 9000] if zlib.crc32(str(k).encode()) % 4 == 2}
+
+    def scores(change):
+        labels = spark.createDataFrame([(k, change(k, toxic)) for k, _, toxic in posts] + [(3, None), (None, 1)], "doc_id long, toxic int")
+        return {r.doc_id: r.toxicity for r in toxicity.score(docs, toxicity.train_on_labels(docs, labels)).collect()}
+
+    usual = scores(lambda k, toxic: toxic)
+    assert len(usual) == 1502 and usual == scores(lambda k, toxic: 1 - toxic if k in held else toxic)
+    assert np.mean([(usual[k] >= .5) == toxic for k, _, toxic in posts if k in held]) > .85
+    assert toxicity.score(docs.limit(0), toxicity.train_on_labels(docs.limit(0), docs.select("doc_id", F.lit(1).alias("toxic")).limit(0))).count() == 0
