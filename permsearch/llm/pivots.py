@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permsearch.llm.common import stored
-from permsearch.llm.links import cells, components, countable, each_cell, linked
+from permsearch.llm.links import cells, components, countable, each_cell, linked, shared
 
 #: Reference points grow with the root of the number of vectors, up to so many.
 MOST_PIVOTS = 4_096
 NEAREST = 8
+#: Vectors with fewer common points among their nearest are not compared.
+LEAST_SHARED = 2
 BLOCK = 1_000
 
 
@@ -31,12 +33,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """Link vectors of one label whose cosine is ``least`` or more; one row per vector.
 
     ``vectors`` holds vec_id, embedding and label; other columns are ignored.
-    Each vector is described by its ``NEAREST`` reference points, which are
-    vectors themselves.  Vectors that share one are compared in double
-    precision.  Reference points lie more than twice as far apart as linked
-    vectors, so that a large group of near-equal vectors has few of them and its
-    members share them.  Equal vectors stand for each other, so that many copies
-    cost no more than one.
+    Each vector is described by its ``NEAREST`` reference points in order, which
+    are vectors themselves, and stands in the list of each.  Vectors of one list
+    that share at least ``LEAST_SHARED`` points are compared in double precision.
+    Reference points lie more than twice as far apart as linked vectors, so that
+    a large group of near-equal vectors has few of them and its members share
+    them.  Equal vectors stand for each other, so that many copies cost no more
+    than one.
 
     Null labels, and vectors that are null, empty, zero or not finite, link
     with nothing; neither do vectors of different lengths.  n_links counts the
@@ -60,7 +63,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            nearest = [[0]] * len(frame)
+            nearest, lists = [[0] * LEAST_SHARED] * len(frame), [1] * len(frame)
             sizes = frame["embedding"].str.len().to_numpy()
             for size in set(sizes.tolist()) & tables.keys():
                 at = np.flatnonzero(sizes == size)
@@ -70,25 +73,28 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
                 cosines = v @ tables[size].T
                 near = np.argsort(-cosines, axis=1, kind="stable")[:, :NEAREST]
                 away = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(cosines, near[:, :2], axis=1), 0))
-                # where the second point is so much farther, all linked vectors have the same first one
+                # where the second point is so much farther, all linked vectors have the same first one: its list is enough
                 clear = away[:, -1] - away[:, 0] > 2 * reach
                 for k, found, first in zip(at, near, clear):
-                    nearest[k] = found[:1 if first else NEAREST].tolist()
-            yield frame[["id", "label", "copies", "embedding"]].assign(pivots=nearest)
+                    nearest[k], lists[k] = found.tolist(), 1 if first else NEAREST
+            yield frame[["id", "label", "copies", "embedding"]].assign(pivots=nearest, lists=lists)
 
-    index = distinct.drop("vec_id").mapInPandas(describe, "id long, label int, copies long, embedding array<double>, pivots array<int>")
-    postings = index.withColumn("pivots", F.transform("pivots", lambda p: F.xxhash64("label", F.size("embedding"), p))).withColumn("bucket", F.explode("pivots"))
+    index = distinct.drop("vec_id").mapInPandas(describe, "id long, label int, copies long, embedding array<double>, pivots array<int>, lists int")
+    lists = F.transform(F.slice("pivots", F.lit(1), F.col("lists")), lambda p: F.xxhash64("label", F.size("embedding"), p))
+    postings = index.withColumn("lists", lists).withColumn("bucket", F.explode("lists"))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cell in each_cell(frames):
-            candidates = countable(cell, cell["pivots"].to_list())
+            points = cell["pivots"].to_list()
+            common = shared(np.repeat(np.arange(len(cell)), [len(p) for p in points]), np.concatenate(points), len(cell))
+            candidates = countable(cell, cell["lists"].to_list()) & (common >= min(LEAST_SHARED, min(map(len, points))))
             if candidates.any():
                 v = np.stack(cell["embedding"].to_list())
                 v /= np.abs(v).max(axis=1)[:, None]
                 v /= np.sqrt((v ** 2).sum(axis=1))[:, None]
                 yield linked(cell, candidates & (v @ v.T >= least))
 
-    found = stored(cells(postings.select("bucket", "id", "copies", "embedding", "pivots"), BLOCK)
+    found = stored(cells(postings.select("bucket", "id", "copies", "embedding", "pivots", "lists"), BLOCK)
                    .mapInPandas(compare, "id long, links long, reached long"), "vector_links")
     groups = components(found.select(F.col("id").alias("a"), F.col("reached").alias("b"))).withColumnRenamed("node", "id")
     each = distinct.select("id", "copies", "vec_id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

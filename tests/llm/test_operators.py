@@ -178,6 +178,16 @@ def test_near_vectors_of_a_large_group_are_linked(spark):
     assert true.sum() > 10_000_000 and (found <= true).all() and found.sum() >= .99 * true.sum()
 
 
+def test_near_vectors_of_many_small_groups_are_linked(spark):
+    rng = np.random.default_rng(7)
+    v = np.repeat(rng.normal(size=(1500, 64)), 4, axis=0) + rng.normal(scale=.12, size=(6000, 64))
+    rows = spark.createDataFrame([(k, x.tolist(), 1) for k, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
+    found = np.array([r.n_links for r in sorted(pivots.near_vectors(rows).collect())])
+    unit = v / np.linalg.norm(v, axis=1)[:, None]
+    true = (unit @ unit.T >= .98).sum(axis=1) - 1
+    assert true.sum() > 5000 and (found <= true).all() and found.sum() >= .95 * true.sum()
+
+
 def test_similar_documents_equal_brute_force(spark, documents):
     rng = random.Random(4)
     texts = []
