@@ -1,5 +1,6 @@
 """Operators for training data against brute force and round trips, on made-up rows with nulls, copies and odd columns."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -97,13 +98,24 @@ def test_shards_are_contiguous_and_balanced(spark, documents):
     assert sharding.balanced_shards(documents.limit(0), F.lit(1), ["doc_id"], 3).count() == 0
 
 
-def test_captures_come_back(spark, tmp_path):
-    pages = [(1, "http://a/\r\nX: y", "WARC/1.1\r\n\r\n<p>é</p>\r\n\r\n"), (2, "http://b", None), (3, None, ""), (4, "http://c", "<p>"), (5, "http://d", "<p>"), (5, "http://d", "<p>")]
+def test_captures_come_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "COPIES", 2)
+    pages = [(1, "http://a/\r\nX: y", "WARC/1.1\r\n\r\n<p>é</p>\r\n\r\n"), (2, "http://b", None), (3, None, ""), (4, "http://c", "<p>"), (5, "http://d", "<p>")]
+    pages += [pages[4]] + 5 * [(6, "http://e", "six")]
     warc.write_captures(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"))
-    rows = {int(r.metadata["fields"]["page-id"]): r for r in warc.assemble_captures(warc.read_records(spark, str(tmp_path / "w"))).collect()}
-    assert {k: r.response.kind for k, r in rows.items()} == {1: "response", 2: "response", 3: "revisit", 4: "response", 5: "revisit"}
-    assert bytes(rows[1].response.payload).decode() == pages[0][2] and all(r.request for r in rows.values())
+    captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path / "w"))).collect()
+    rows = {int(r.metadata["fields"]["page-id"]): r for r in captures}
+    kinds = sorted((int(r.metadata["fields"]["page-id"]), r.response.kind) for r in captures)
+    assert kinds == [(1, "response"), (2, "response"), (3, "revisit"), (4, "response"), (5, "revisit"), (5, "revisit"), (6, "response")] + 4 * [(6, "revisit")]
+    assert bytes(rows[1].response.payload).decode() == pages[0][2] and all(r.request for r in captures)
     assert rows[5].response.payload_bytes == 3 and ":4:" in rows[5].response.refers_to
+    assert {r.response.refers_to.split(":")[2] for r in captures if r.response.kind == "revisit"} == {"2", "4", "6"}
+    text = b"".join(gzip.open(f).read() for f in (tmp_path / "w").glob("*.gz")).decode()
+    records = text.split("WARC/1.1\r\nWARC-Type: ")[1:]
+    assert len(records) == 33 and all("\r\nContent-Type: application/" in r for r in records)
+    assert all(("WARC-Profile: " in r) == r.startswith("revisit") for r in records)
+    warc.write_captures(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
+    assert warc.read_records(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_pseudonyms_keep_format_and_links(spark):
