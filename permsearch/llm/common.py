@@ -39,3 +39,11 @@ def slices(frames: Iterator[pd.DataFrame], column: str, characters: int = 8_000_
             last = max(first + 1, int(sizes.searchsorted(before + characters, side="right")))
             yield frame.iloc[first:last]
             first = last
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -7,11 +7,13 @@ different pseudonyms, and a value gets the same one in every document.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KEY_SETTING = "spark.permsearch.pseudonymKey"
 ROUNDS = 8
 DAYS = 36_525  # a date stays within its span of so many days, counted from 1900-01-01
 
@@ -26,6 +28,13 @@ KINDS = {
 }
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key in the setting ``KEY_SETTING``; where it is unset, a random one that holds as long as the session."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
 def keyed(key: str, *values: Column) -> Column:
     """A number below 2^52 that only the key's holder can derive."""
     return F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), *[v.cast("string") for v in values], F.lit(key)), 256), 1, 13), 16, 10).cast("long")
@@ -133,6 +142,6 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
                        new["n_replaced"].alias("n_replaced"))
 
 
-def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "change me") -> DataFrame:
-    """All documents with pseudonyms in place of personal data; pass a secret ``key`` of your own."""
-    return pseudonymize(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), key)
+def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with pseudonyms in place of personal data, by the session's key."""
+    return pseudonymize(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), secret_key(spark))

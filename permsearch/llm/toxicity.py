@@ -142,20 +142,20 @@ def train(labelled: DataFrame, most: int = MOST_TEXTS) -> FactorizationMachine:
     return fit([np.frombuffer(t, np.int32) for t in rows["terms"]], rows["label"].to_numpy(float))
 
 
-def score(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) to each row, from its whole ``text``; null counts as empty.
+def score(documents: DataFrame, model: FactorizationMachine, name: str = "toxicity") -> DataFrame:
+    """Add the column ``name`` (0 to 1) to each row, from its whole ``text``; null counts as empty.
 
-    A column already named ``toxicity`` is replaced.
+    A column already named so is replaced.
     """
-    kept = documents.drop("toxicity")
+    kept = documents.drop(name)
     shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by BUCKETS
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Terms()
         for some in slices(frames, "text"):
-            yield some.assign(toxicity=shared.value.scores([known.of(t or "") for t in some["text"]]))
+            yield some.assign(**{name: shared.value.scores([known.of(t or "") for t in some["text"]])})
 
-    return kept.mapInPandas(scored, kept.withColumn("toxicity", F.lit(0.0)).schema)
+    return kept.mapInPandas(scored, kept.withColumn(name, F.lit(0.0)).schema)
 
 
 def held_out() -> Column:

@@ -217,9 +217,26 @@ def test_similar_documents_equal_brute_force(spark, documents):
 
 def test_only_the_near_copy_of_a_repeated_id_goes(spark):
     first, other = (" ".join(f"{w}{k}" for k in range(120)) for w in "ab")
-    docs = spark.createDataFrame([(1, first), (5, first + " x"), (5, other), (6, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, first, 7), (5, first + " x", 7), (5, other, 7), (6, None, 7)], "doc_id long, text string, copy_id int")
     got = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
-    assert {(r.doc_id, r.text) for r in got} == {(1, first), (5, other), (6, None)}
+    assert {(r.doc_id, r.text, r.copy_id) for r in got} == {(1, first, 7), (5, other, 7), (6, None, 7)}
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    posts = [(k, f"{text} slurword" * (k % 8 == 0) or text.replace("slurword", ""), int(k % 8 == 0)) for k, (text, _, _) in enumerate(made_up_posts(900))]
+    spark.createDataFrame([(k, toxic) for k, _, toxic in posts], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [(k, text, 1, "a", 2, 3, None) for k, text, _ in posts] + [(None, None, 1, "a", 2, 3, None)] + 2 * [(950, "mail jo@a.example.com", 1, "a", 2, 3, 4)]  # a made-up address
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxicity int, row string, n_replaced int, length int, n_chars long")
+    clean = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    toxic = {k for k, _, t in posts if t}
+    left = {r.doc_id for r in clean.collect()}
+    assert clean.columns == docs.columns and {None, 950} <= left and len(left & toxic) < .2 * len(toxic) and len(left - toxic) > .8 * (900 - len(toxic))
+    hidden = corpus_pipeline.hide_personal_data(spark, docs.where("doc_id is null or doc_id = 950"), "").collect()
+    assert len(hidden) == 3 and {tuple(r)[2:6] for r in hidden} == {(1, "a", 2, 3)}
+    assert len({r.text for r in hidden}) == 2 and all("jo@" not in (r.text or "") and r.n_chars == (len(r.text) if r.text else None) for r in hidden)
+    assert sum(r.length for r in corpus_pipeline.pack(spark, docs.where("doc_id is null"), "").collect()) == 1
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_copies, corpus_pipeline.hide_personal_data, corpus_pipeline.pack):
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
 
 
 def made_up_posts(n, seed=5):
