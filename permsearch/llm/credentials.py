@@ -142,7 +142,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *[F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]],
+        "doc_id", *map(number, KINDS[:3]),
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "value")), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))

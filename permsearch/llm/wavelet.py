@@ -130,23 +130,28 @@ def write_shards(documents: DataFrame, vocabulary: str, end_id: int, shard_token
     """
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(vocabulary)
-        end, digits = np.array([end_id], "<u4"), max(encoder.size - 1, end_id).bit_length()
-        part, shard, before, doc_ids, ids, size = None, 0, 0, [], [], 0
+        digits = max(encoder.size - 1, end_id).bit_length()
+        part, shard, before, doc_ids, lengths, ids, size = None, 0, 0, [], [], [], 0
 
         def closed() -> pd.DataFrame:
-            matrix = WaveletMatrix.build(np.concatenate([part for found in ids for part in (found, end)]), digits).to_bytes()
-            return pd.DataFrame({"part": [part], "shard": [shard], "before": [before], "doc_ids": [doc_ids],
-                                 "lengths": [[len(found) + 1 for found in ids]], "matrix": [matrix]})
+            return pd.DataFrame({"part": [part], "shard": [shard], "before": [before], "doc_ids": [doc_ids], "lengths": [lengths],
+                                 "matrix": [WaveletMatrix.build(np.concatenate(ids), digits).to_bytes()]})
 
-        for some in slices(frames, "text", 2_000_000):
+        for some in slices(frames, "text", 16_000_000):
             part = int(some["part"].iloc[0])
-            for doc_id, text in zip(some["doc_id"].astype(object).where(some["doc_id"].notna(), None), some["text"]):
-                doc_ids.append(None if doc_id is None else int(doc_id))
-                ids.append(encoder.encode(text))
-                size += len(ids[-1]) + 1
+            found, ends = encoder.encode(some["text"].tolist())
+            found, ends = np.insert(found, ends, end_id), np.append(0, ends + np.arange(1, len(ends) + 1))
+            first, own = 0, [None if d is None else int(d) for d in some["doc_id"].astype(object).where(some["doc_id"].notna(), None)]
+            while first < len(some):
+                last = min(len(some), int(np.searchsorted(ends, ends[first] + shard_tokens - size)))
+                doc_ids += own[first:last]
+                lengths += np.diff(ends[first:last + 1]).tolist()
+                ids.append(found[ends[first]:ends[last]])
+                size += len(ids[-1])
                 if size >= shard_tokens:
                     yield closed()
-                    shard, before, doc_ids, ids, size = shard + 1, before + size, [], [], 0
+                    shard, before, doc_ids, lengths, ids, size = shard + 1, before + size, [], [], [], 0
+                first = last
         if ids:
             yield closed()
 

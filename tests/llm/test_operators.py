@@ -39,7 +39,9 @@ def odd_texts(n=3000):
 def test_word_ids_equal_the_library():
     encoder, texts = word_bpe.WordEncoder(WORDS), odd_texts() + TEXTS[1:]
     expected = encoder.library.encode_batch(texts, add_special_tokens=False)
-    assert [encoder.encode(t).tolist() for t in texts] == [e.ids for e in expected]
+    ids, ends = encoder.encode(texts)
+    assert [part.tolist() for part in np.split(ids, ends)][:-1] == [e.ids for e in expected] and ends[-1] == len(ids)
+    assert [encoder.encode(some)[0].tolist() for some in ([], [""], [" "])] == [[], [], []]
 
 
 def test_byte_ids_equal_the_library_and_decode(spark, documents):
