@@ -24,9 +24,10 @@ from permsearch.operators.requests import clean_queries as clean_op
 from permsearch.operators.requests import dedupe_requests as dedupe_op
 from permsearch.operators.requests import prepare_requests, resolve_principals as principals_op
 from permsearch.plans import search as search_plan
-from permsearch.plans import stored, stored_index, usage
+from permsearch.plans import stored, usage
 from permsearch.plans.quality import evaluate_retrieval as evaluate_retrieval_op
-from permsearch.session import fresh_path
+from permsearch.plans.stored_index import SearchIndex, open_index, synced_index
+from permsearch.session import fresh_path, shared_path
 from permsearch.sources.tables import read_table, write_and_reload
 
 
@@ -233,6 +234,12 @@ def build_acl_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _persist(spark, acl_ops.build_acl_index(_docs(spark, tables_dir)), "acl_index", "datastore_id")
 
 
+def build_access_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents by access class; the readers of each class are written once, as the table ``class_readers``."""
+    _persist(spark, acl_ops.class_readers(_current(spark, tables_dir, ["doc_key", "allowed", "updated_ts"])), "class_readers")
+    return acl_ops.access_classes(_docs(spark, tables_dir))
+
+
 def visible_docs_per_principal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acl_ops.visible_docs_per_principal(_t(spark, tables_dir, "principals"),
                                               acl_ops.build_acl_index(_docs(spark, tables_dir)))
@@ -284,35 +291,42 @@ def build_term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _persist(spark, retr_ops.build_term_index(cur), "term_index", "datastore_id")
 
 
+def _index(spark: SparkSession, tables_dir: str) -> SearchIndex:
+    """The index that all searches over these tables share; only documents changed since the last run are indexed."""
+    return search_plan.docs_index(_docs(spark, tables_dir), shared_path(spark, "search_index", tables_dir))
+
+
 def refresh_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the indexes of docs, apply the change feed to them, and return the refreshed term index."""
-    index = stored_index.store_index(stored_index.index_documents(_docs(spark, tables_dir)), fresh_path(spark, "search_index"))
-    index = stored_index.refreshed(index, _t(spark, tables_dir, "doc_updates"))
-    return stored_index.store_index(index, fresh_path(spark, "search_index")).term_index()
+    """Bring a stored index of docs up to date from the change feed and return its term index.
+
+    A first run starts from the index of docs as they are.
+    """
+    path, docs = shared_path(spark, "refreshed_index", tables_dir), _docs(spark, tables_dir)
+    if open_index(spark, path) is None:
+        synced_index(search_plan.described(docs, corpus_ops.current_versions(docs, corpus_ops.CORPUS_COLUMNS[:1] + corpus_ops.CORPUS_COLUMNS[3:])), path)
+    merged = corpus_ops.upsert_corpus(docs, _t(spark, tables_dir, "doc_updates"))
+    return synced_index(search_plan.described(docs, merged), path).term_index()
 
 
 def _search_inputs(spark, tables_dir):
-    return (_t(spark, tables_dir, "search_requests"), _docs(spark, tables_dir),
-            _t(spark, tables_dir, "datastores"))
+    return (_t(spark, tables_dir, "search_requests"), None, _t(spark, tables_dir, "datastores"))
 
 
 def _search_context(spark, tables_dir):
-    return search_plan.search_context(*_search_inputs(spark, tables_dir))
+    return search_plan.search_context(_t(spark, tables_dir, "search_requests"), _t(spark, tables_dir, "datastores"))
 
 
 def retrieve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepared, current, routed = _search_context(spark, tables_dir)
-    return retr_ops.retrieve(routed, retr_ops.build_term_index(current), current)
+    return search_plan.retrieve_indexed(_search_context(spark, tables_dir)[1], _index(spark, tables_dir))
 
 
 def correct_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepared, current, routed = _search_context(spark, tables_dir)
-    return retr_ops.correct_queries(routed, retr_ops.build_term_index(current), current)
+    index = _index(spark, tables_dir)
+    return retr_ops.correct_terms(_search_context(spark, tables_dir)[1], index.current("postings"), index.readers, index.terms)
 
 
 def _passage_job(spark, tables_dir, field):
-    prepared, current, routed = _search_context(spark, tables_dir)
-    hits = search_plan.retrieved_hits(prepared, current, routed, depth=3)
+    hits = search_plan.retrieved_hits(*_search_context(spark, tables_dir), _index(spark, tables_dir), depth=3)
     return hits.select("request_id", "pos", F.col("hit." + field).alias(field))
 
 
@@ -330,17 +344,27 @@ def extract_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to every logged request, written as the answers table."""
-    answers = search_plan.search(*_search_inputs(spark, tables_dir))
+    answers = search_plan.search(*_search_inputs(spark, tables_dir), index=_index(spark, tables_dir))
     return _persist(spark, answers, "search_answers")
 
 
 def search_with_reranker(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search_plan.search(*_search_inputs(spark, tables_dir), reranker="saturated")
+    return search_plan.search(*_search_inputs(spark, tables_dir), reranker="saturated", index=_index(spark, tables_dir))
 
 
 def compare_with_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the logged requests and compare each answer with the service's."""
-    return usage.compare_with_service(*_logs(spark, tables_dir), _docs(spark, tables_dir), _t(spark, tables_dir, "datastores"))
+    return usage.compare_with_service(*_logs(spark, tables_dir), _index(spark, tables_dir), _t(spark, tables_dir, "datastores"))
+
+
+def search_live_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers over tickets and the documents as the change feed leaves them, from a stored index that follows both."""
+    docs = _docs(spark, tables_dir)
+    merged = search_plan.described(docs, corpus_ops.upsert_corpus(docs, _t(spark, tables_dir, "doc_updates")))
+    corpus = merged.unionByName(search_plan.tickets_corpus(_t(spark, tables_dir, "tickets")))
+    index = synced_index(corpus, shared_path(spark, "live_index", tables_dir))
+    answers = search_plan.search(*_search_inputs(spark, tables_dir), index=index, everywhere=[corpus_ops.TICKETS])
+    return _persist(spark, answers, "live_answers")
 
 
 # --- judgments and evaluation ---------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from permsearch.functions.arrays import explode_rows
 from permsearch.functions.text import WS_SQL, strip_ws
-from permsearch.operators.corpus import DOC_KEY, current_versions
+from permsearch.operators.corpus import DOC_KEY, clean_acl, current_versions
 
 
 def build_acl_index(docs: DataFrame) -> DataFrame:
@@ -26,6 +26,28 @@ def build_acl_index(docs: DataFrame) -> DataFrame:
                         "principal").select("principal", *DOC_KEY)
 
 
+def access_class(allowed: Column) -> Column:
+    """The id of an access list's readers: equal exactly for lists with the same readers, in any order."""
+    return F.md5(F.to_json(clean_acl(allowed)))
+
+
+def class_readers(docs: DataFrame) -> DataFrame:
+    """(class_id, principal): the readers of each access class of ``docs``, once however many documents share it."""
+    classes = docs.select(access_class(F.col("allowed")).alias("class_id"), clean_acl(F.col("allowed")).alias("readers")).dropDuplicates(["class_id"])
+    return explode_rows(classes, ["class_id"], "readers", "principal")
+
+
+def access_classes(docs: DataFrame) -> DataFrame:
+    """Each current document's access class, with the number of its readers and of its documents over all datastores.
+
+    Documents that nobody may read form a class of their own.
+    """
+    current = current_versions(docs, ["doc_key", "allowed", "updated_ts"]).select(
+        *DOC_KEY, access_class(F.col("allowed")).alias("class_id"), F.size(clean_acl(F.col("allowed"))).alias("n_readers"))
+    return (current.join(current.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_docs")), "class_id")
+            .select(*DOC_KEY, "class_id", "n_readers", "n_docs"))
+
+
 def hit_datastore(name: str | Column = "name") -> Column:
     """The path segment after 'dataStores/' in a document resource name."""
     return F.nullif(F.regexp_extract(name, r"dataStores/([^/]+)", 1), F.lit(""))

@@ -14,6 +14,7 @@ from permsearch.functions.text import WS_SQL, is_blank
 
 DOC_KEY = ["datastore_id", "doc_id"]
 ALL_STAFF = "grp-all-staff@corp.example"
+TICKETS = "tickets"
 
 
 def current_versions(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -44,17 +45,21 @@ def build_corpus(docs: DataFrame, tickets: DataFrame) -> DataFrame:
     from_docs = d.select(*DOC_KEY, "name", "title", "link", "description", "body",
                          clean_acl(F.col("allowed")).alias("allowed_principals"), "updated_ts",
                          F.lit("docs").alias("source"))
+    return from_docs.unionByName(map_tickets(tickets))
+
+
+def map_tickets(tickets: DataFrame) -> DataFrame:
+    """Tickets as corpus rows: reporter and watchers may read them, all staff too if they are public."""
     grants = F.concat(F.array(F.col("reporter")),
                       F.coalesce(F.col("watchers"), F.array().cast("array<string>")),
                       F.when(F.col("visibility") == F.lit("public"), F.array(F.lit(ALL_STAFF)))
                       .otherwise(F.array().cast("array<string>")))
-    from_tickets = tickets.select(
-        F.lit("tickets").alias("datastore_id"), F.col("ticket_key").alias("doc_id"),
+    return tickets.select(
+        F.lit(TICKETS).alias("datastore_id"), F.col("ticket_key").alias("doc_id"),
         F.col("ticket_key").alias("name"), F.col("summary").alias("title"),
         F.col("web_url").alias("link"), F.lit(None).cast("string").alias("description"),
         F.col("details").alias("body"), clean_acl(grants).alias("allowed_principals"),
-        "updated_ts", F.lit("tickets").alias("source"))
-    return from_docs.unionByName(from_tickets)
+        "updated_ts", F.lit(TICKETS).alias("source"))
 
 
 def corpus_latest_versions(docs: DataFrame) -> DataFrame:

@@ -8,83 +8,77 @@ exactly one row per request.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permsearch.functions.arrays import explode_rows
 from permsearch.functions.text import distinct_terms
-from permsearch.operators.corpus import DOC_KEY, current_versions
+from permsearch.operators.corpus import DOC_KEY, current_versions, map_tickets
 from permsearch.operators.passages import choose_passages, passage_units
 from permsearch.operators.render import render_hits, render_renumbered
 from permsearch.operators.requests import prepare_requests
 from permsearch.operators.rerank import RERANKERS, rank_in_row
-from permsearch.operators.retrieval import DEPTH, build_term_index, materialised, retrieve, weighted_postings
+from permsearch.operators.retrieval import DEPTH, asked_postings, materialised, query_terms, retrieve_terms
 from permsearch.operators.routing import routes_per_request
-from permsearch.session import checkpoint_dir
+from permsearch.plans.stored_index import FIELDS, SearchIndex, synced_index
+from permsearch.session import fresh_path
 
-CORPUS_FIELDS = ["doc_key", "name", "title", "link", "url", "html_url", "description", "body",
-                 "allowed", "updated_ts"]
+CORPUS_FIELDS = ["doc_key", *FIELDS, "allowed", "updated_ts"]
 
 
-@dataclass(frozen=True)
-class CorpusIndex:
-    """The corpus side of search, built once and reused by many request batches.
+def docs_index(docs: DataFrame, path: str) -> SearchIndex:
+    """The stored index in ``path``, brought up to the current versions of ``docs``."""
+    return synced_index(current_versions(docs, CORPUS_FIELDS), path)
 
-    ``current`` holds the current version of every document, ``postings`` the
-    term index over it and ``weighted`` each posting's BM25 weight; each is
-    stored in the checkpoint folder, so later batches only do request work.
-    """
 
-    current: DataFrame
-    postings: DataFrame
-    weighted: DataFrame
+def described(docs: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``corpus`` with what a citation shows beside title and body, taken from the current versions of ``docs``."""
+    shown = ["name", "link", "url", "html_url", "description"]
+    known = current_versions(docs, ["doc_key", "updated_ts", *shown]).select(*DOC_KEY, *shown)
+    return corpus.join(known, DOC_KEY, "left").select(*DOC_KEY, *CORPUS_FIELDS)
 
 
-def build_corpus_index(docs: DataFrame) -> CorpusIndex:
-    """Resolve current versions and build the term index, storing both."""
-    current = materialised(current_versions(docs, CORPUS_FIELDS))
-    postings = materialised(build_term_index(current))
-    return CorpusIndex(current, postings, materialised(weighted_postings(postings)))
+def tickets_corpus(tickets: DataFrame) -> DataFrame:
+    """Tickets as documents to index."""
+    none = F.lit(None).cast("string")
+    return map_tickets(tickets).select(*DOC_KEY, F.xxhash64("doc_id").alias("doc_key"), "name", "title", "link", none.alias("url"), none.alias("html_url"),
+                                       "description", "body", F.col("allowed_principals").alias("allowed"), "updated_ts")
 
 
-def search_context(requests: DataFrame, docs: DataFrame, datastores: DataFrame,
-                   current: DataFrame | None = None):
-    """Prepared requests (with routes), current documents and routed rows.
+def search_context(requests: DataFrame, datastores: DataFrame, everywhere: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Prepared requests with their routes, and one row per (request, datastore) for those
+    with a valid query and an identity.
 
-    Returns ``(prepared, current, routed)``: ``routed`` has one row per
-    (request, datastore) for requests with a valid query and an identity.
-    ``current`` may be passed in already resolved (for example read from a
-    stored table, so that its several consumers each read only their columns).
+    Requests that have a route also search the datastores named in ``everywhere``.
     """
     prepared = routes_per_request(prepare_requests(requests), datastores)
-    if current is None:
-        current = current_versions(docs, CORPUS_FIELDS)
+    if everywhere:
+        routes = F.col("datastore_ids")
+        more = F.array_union(routes, F.array(*map(F.lit, everywhere)))
+        prepared = prepared.withColumn("datastore_ids", F.when(F.size(routes) > 0, more).otherwise(routes))
     routed = explode_rows(prepared.where(F.col("valid") & F.col("principal").isNotNull()),
                           ["request_id", "principal", "clean_query"], "datastore_ids", "datastore_id")
-    return prepared, current, routed
+    return prepared, routed
+
+
+def retrieve_indexed(routed: DataFrame, index: SearchIndex, depth: int = DEPTH) -> DataFrame:
+    """Top ``depth`` readable documents per request by BM25, from a stored index."""
+    qt = materialised(query_terms(routed))
+    return retrieve_terms(qt, asked_postings(qt, index.postings()), index.readers, depth)
 
 
-def retrieved_hits(prepared: DataFrame, current: DataFrame, routed: DataFrame, depth: int,
-                   index: CorpusIndex | None = None) -> DataFrame:
+def retrieved_hits(prepared: DataFrame, routed: DataFrame, index: SearchIndex, depth: int) -> DataFrame:
     """Retrieved documents as hit rows carrying display fields and passages.
 
     Only the documents on the cut candidate list are read with their bodies;
     their passage units are built once per document and matched to each hit's
-    query terms by a join (see ``permsearch.operators.passages``).  With
-    ``index``, its stored postings and weights are used.
+    query terms by a join (see ``permsearch.operators.passages``).
     """
-    postings = index.postings if index is not None else build_term_index(current)
-    weighted = index.weighted if index is not None else None
     # The cut candidate list and its documents are each read twice below;
-    # writing them once to the checkpoint folder keeps retrieval and version
-    # resolution from running twice.  Both hold at most depth rows per request.
-    checkpoint_dir(current.sparkSession)
-    ret = retrieve(routed, postings, current, depth, weighted).checkpoint(eager=True)
-    wanted = ret.select(*DOC_KEY).distinct()
-    docs = (current.select(*DOC_KEY, "name", "title", "link", "url", "html_url", "description", "body")
-            .join(wanted, DOC_KEY, "left_semi").checkpoint(eager=True))
+    # writing them once to the checkpoint folder keeps retrieval from running
+    # twice.  Both hold at most depth rows per request.
+    ret = materialised(retrieve_indexed(routed, index, depth))
+    docs = materialised(index.texts().select(*DOC_KEY, *FIELDS).join(ret.select(*DOC_KEY).distinct(), DOC_KEY, "left_semi"))
     units = passage_units(docs).drop("body")
     q = prepared.select("request_id", "clean_query", distinct_terms(F.col("clean_query")).alias("qterms"))
     h = choose_passages(ret.join(q, "request_id"), units)
@@ -113,20 +107,19 @@ def answers(prepared: DataFrame, rendered: DataFrame) -> DataFrame:
 
 
 def search(requests: DataFrame, docs: DataFrame | None, datastores: DataFrame, k: int = 3,
-           reranker: str | None = None, current: DataFrame | None = None,
-           index: CorpusIndex | None = None) -> DataFrame:
+           reranker: str | None = None, index: SearchIndex | None = None, everywhere: list[str] | None = None) -> DataFrame:
     """Answer every request with its top ``k`` readable documents as citations.
 
     With ``reranker`` (a name in ``RERANKERS``) the ``DEPTH`` best BM25
     candidates are reordered by that reranker (title and best snippet) before
     the cut; without it, BM25 order is kept and only ``k`` are retrieved.
-    With ``index`` (from ``build_corpus_index``) ``docs`` is not read.
+    With ``index`` ``docs`` is not read; without it, they are indexed for this
+    search alone.  ``everywhere`` names datastores that every routed request
+    searches too.
     """
-    if index is not None:
-        current = index.current
-    prepared, current, routed = search_context(requests, docs, datastores, current)
-    depth = DEPTH if reranker else k
-    hits = retrieved_hits(prepared, current, routed, depth, index)
+    index = index or docs_index(docs, fresh_path(docs.sparkSession, "search_index"))
+    prepared, routed = search_context(requests, datastores, everywhere)
+    hits = retrieved_hits(prepared, routed, index, DEPTH if reranker else k)
     grouped = (hits.groupBy("request_id")
                .agg(F.first("clean_query").alias("clean_query"),
                     F.array_sort(F.collect_list(F.struct("pos", "hit"))).alias("hs")))

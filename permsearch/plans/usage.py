@@ -10,8 +10,9 @@ from permsearch.operators.acl import build_acl_index, filter_by_acl, hit_datasto
 from permsearch.operators.corpus import DOC_KEY, current_versions
 from permsearch.operators.requests import dedupe_requests, prepare_requests
 from permsearch.operators.responses import explode_hits
-from permsearch.operators.retrieval import build_term_index, materialised, retrieve
-from permsearch.plans.search import answers, search_context
+from permsearch.operators.retrieval import materialised
+from permsearch.plans.search import answers, retrieve_indexed, search_context
+from permsearch.plans.stored_index import SearchIndex
 from permsearch.plans.stored import classified, utc_day
 
 DAY = 86_400_000_000  # microseconds
@@ -75,12 +76,12 @@ def access_review(principals: DataFrame, docs: DataFrame, requests: DataFrame, r
                          "n_shown", (F.col("n_readable") - F.col("n_shown")).alias("n_unused"))
 
 
-def compare_with_service(requests: DataFrame, responses: DataFrame, docs: DataFrame, datastores: DataFrame,
+def compare_with_service(requests: DataFrame, responses: DataFrame, index: SearchIndex, datastores: DataFrame,
                          k: int = 3) -> DataFrame:
     """Per request, the documents that the service found against the ``k`` that search cites."""
-    prepared, current, routed = search_context(requests, docs, datastores)
+    prepared, routed = search_context(requests, datastores)
     document = F.struct(*DOC_KEY)
-    own = materialised(retrieve(routed, build_term_index(current), current, k).groupBy("request_id")
+    own = materialised(retrieve_indexed(routed, index, k).groupBy("request_id")
                        .agg(F.array_sort(F.collect_list(F.struct("pos", document.alias("d")))).alias("own"))
                        .select("request_id", F.transform("own", lambda x: x["d"]).alias("own")))
     status = answers(prepared, own.select("request_id", F.size("own").alias("n"), F.lit("").alias("text")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -71,6 +72,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def shared_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder under the output root that all runs over the tables in ``tables_dir`` share under ``name``."""
+    return f"{output_root(spark)}/{name}/{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs can use the path."""
     if path.startswith("file:"):

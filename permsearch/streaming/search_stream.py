@@ -1,20 +1,20 @@
 """Answer search requests as request files arrive.
 
-Each micro-batch compares the documents with those its index was built from,
-access lists included, and builds the index anew when they differ.  A revoked
-grant therefore counts from the next micro-batch on, without a restart.
-The datastore registry is read afresh for every micro-batch.  A request already answered in an earlier batch is
-dropped by an anti-join against those batches' answers, so a redelivered copy
-never adds a row, and replaying batch n compares only with batches before n.
+Before each micro-batch the stored index is brought up to the documents as they
+are, access lists included, so that a revoked grant counts from the next
+micro-batch on.  Only changed documents are read with their texts.  The
+datastore registry is read afresh too.  The ids of answered requests are kept as
+the stream's own state, so that a redelivered copy never adds a row, however
+much later it arrives, and earlier answers are not read again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from permsearch import schemas
-from permsearch.plans.search import build_corpus_index, search
+from permsearch.plans.search import docs_index, search
+from permsearch.session import shared_path
 from permsearch.sources.tables import read_table
 from permsearch.streaming.common import read_batches, run_stream, write_batch
 
@@ -24,23 +24,13 @@ def start_search_stream(spark: SparkSession, request_dir: str, tables_dir: str,
                         max_files_per_trigger: int = 1, k: int = 3):
     """Start the stream over request files in ``request_dir``; returns the StreamingQuery."""
     stream = (spark.readStream.schema(schemas.SEARCH_REQUESTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(request_dir))
-
-    known: dict = {}
-
-    def current_index(s: SparkSession):
-        """The index of the documents as they are now, built anew only if a document or its access list changed."""
-        docs = read_table(s, tables_dir, "docs")
-        state = tuple(docs.agg(F.count("*"), F.sum(F.xxhash64(*docs.columns).cast("decimal(38,0)"))).first())
-        if known.get("state") != state:
-            known.update(state=state, index=build_corpus_index(docs))
-        return known["index"]
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(request_dir)
+              .dropDuplicates(["request_id"]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        done = read_batches(s, output_dir, schemas.ANSWERS, before=batch_id).select("request_id")
-        new = batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti")
-        answers = search(new, None, read_table(s, tables_dir, "datastores"), k=k, index=current_index(s))
+        index = docs_index(read_table(s, tables_dir, "docs"), shared_path(s, "search_index", tables_dir))
+        answers = search(batch, None, read_table(s, tables_dir, "datastores"), k=k, index=index)
         write_batch(answers, output_dir, batch_id)
 
     return run_stream(stream, process, checkpoint_dir, available_now)

@@ -7,14 +7,9 @@ from collections import defaultdict
 import pytest
 
 from permsearch import jobs, schemas
-from permsearch.operators.acl import build_acl_index
-from permsearch.operators.corpus import upsert_corpus
 from permsearch.operators.evaluate import evaluate_functions, ranker_regressions, tune_saturated
-from permsearch.operators.retrieval import build_term_index
-from permsearch.plans.stored_index import index_documents, refreshed, store_index
 from permsearch.plans.usage import query_reformulations
 from permsearch.sources.judgment_files import read_judgment_file
-from permsearch.sources.tables import read_table
 
 from . import brute as B
 
@@ -139,13 +134,3 @@ def test_judgment_file(spark, tmp_path):
     assert json.loads(found[0].raw_results) == entries[0]["raw_results"] and found[1].raw_results is None
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_judgment_file(spark, str(tmp_path / "other.json"))
-
-
-def test_refreshed_index_equals_a_rebuild(spark, small_dir, tmp_path):
-    docs, changes = read_table(spark, small_dir, "docs"), read_table(spark, small_dir, "doc_updates")
-    index = store_index(refreshed(store_index(index_documents(docs), f"{tmp_path}/first"), changes), f"{tmp_path}/second")
-    after = upsert_corpus(docs, changes)
-    terms, access = rows(index.term_index()), rows(index.grants.select("principal", "datastore_id", "doc_id"))
-    assert terms == rows(build_term_index(after)) and access == rows(build_acl_index(after))
-    again = refreshed(index, changes)
-    assert rows(again.term_index()) == terms and rows(again.documents) == rows(index.documents)
