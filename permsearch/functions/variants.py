@@ -50,17 +50,22 @@ def truthy(v: Column) -> Column:
     return F.coalesce(~(j.isin(*_FALSY_JSON) | zero), F.lit(False))
 
 
-def as_text(v: Column) -> Column:
-    """A string value as itself, any other value as compact JSON; null stays null."""
+def as_text(v: Column, source: Column | None = None) -> Column:
+    """A string value as itself, any other value as compact JSON; null stays null.
+
+    VARIANT sorts keys and shortens numbers.  ``source``, the JSON text that
+    ``v`` was parsed from, keeps both as they were; it is looked at only for
+    values that aren't strings.
+    """
     j = F.to_json(v)
     return (F.when(v.isNull() | (j == F.lit("null")), F.lit(None).cast("string"))
             .when(F.startswith(j, F.lit('"')), F.try_variant_get(v, "$", "string"))
-            .otherwise(j))
+            .otherwise(j if source is None else source))
 
 
-def truthy_text(v: Column) -> Column:
+def truthy_text(v: Column, source: Column | None = None) -> Column:
     """``as_text`` for truthy values, null for falsy or absent ones."""
-    return F.when(truthy(v), as_text(v))
+    return F.when(truthy(v), as_text(v, source))
 
 
 def first_object(v: Column, array_path: str) -> Column:

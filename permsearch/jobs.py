@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permsearch import schemas
 from permsearch.operators import acl as acl_ops
 from permsearch.operators import corpus as corpus_ops
 from permsearch.operators import evaluate as eval_ops
@@ -28,7 +27,8 @@ from permsearch.plans import stored, usage
 from permsearch.plans.quality import evaluate_retrieval as evaluate_retrieval_op
 from permsearch.plans.stored_index import SearchIndex, open_index, synced_index
 from permsearch.session import fresh_path, shared_path
-from permsearch.sources.tables import read_table, write_and_reload
+from permsearch.sources.mappings import Mapping, add_source, mapped, read_sources
+from permsearch.sources.tables import read_table, table_path, write_and_reload
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -203,6 +203,19 @@ def build_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _persist(spark, df, "corpus", "datastore_id")
 
 
+PEOPLE = Mapping("people", "principals", {"doc_id": "principal_id", "name": "principal", "title": "principal", "description": "kind", "updated_ts": "created_ts"},
+                 readers=["principal"], always=[corpus_ops.ALL_STAFF])
+WEB = Mapping("web", "pages", {"doc_id": "page_id", "name": "url", "link": "url", "body": "html"}, always=[corpus_ops.ALL_STAFF])
+
+
+def map_sources(spark: SparkSession, tables_dir: str, mappings: tuple[Mapping, ...] = (PEOPLE, WEB)) -> DataFrame:
+    """Add the sources that ``mappings`` describe to a stored corpus, by default people and web pages, and return their rows."""
+    path = shared_path(spark, "mapped_corpus", tables_dir)
+    for mapping in mappings:
+        add_source(mapped(spark.read.parquet(table_path(tables_dir, mapping.table)), mapping), path)
+    return read_sources(spark, path, [mapping.name for mapping in mappings])
+
+
 def corpus_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_ops.corpus_latest_versions(_docs(spark, tables_dir))
 
@@ -419,27 +432,27 @@ def evaluate_retrieval(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_custom_rankers(spark: SparkSession, tables_dir: str, rankers: dict) -> DataFrame:
     """Evaluations of the functions in ``rankers``, by name, written as JSON Lines."""
-    return _write_json_evaluations(spark, eval_ops.evaluate_functions(_judgments(spark, tables_dir), rankers), "custom_evaluations")
+    return _write_json_evaluations(spark, tables_dir, eval_ops.evaluate_functions(_judgments(spark, tables_dir), rankers), "custom_evaluations")
 
 
 def evaluate_rankers_by_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eval_ops.evaluate_rankers(_judgments(spark, tables_dir), by_set=True)
 
 
-def _write_json_evaluations(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = fresh_path(spark, name)
+def _write_json_evaluations(spark: SparkSession, tables_dir: str, df: DataFrame, name: str) -> DataFrame:
+    path = shared_path(spark, name, tables_dir)
     eval_ops.write_evaluations(df, path)
-    return spark.read.schema(schemas.EVALUATIONS).json(path).select(*df.columns)
+    return eval_ops.read_evaluations(spark, path).select(*df.columns)
 
 
 def evaluate_rankers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluations of the four rankers, written as JSON Lines."""
     df = eval_ops.evaluate_rankers(_judgments(spark, tables_dir))
-    return _write_json_evaluations(spark, df, "evaluations")
+    return _write_json_evaluations(spark, tables_dir, df, "evaluations")
 
 
 def write_evaluations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluations plus an unusable ranker's row, written as JSON Lines and read back."""
     j = _judgments(spark, tables_dir)
     df = eval_ops.evaluate_rankers(j).unionByName(eval_ops.unusable_ranker_row(j))
-    return _write_json_evaluations(spark, df, "evaluations_with_unusable")
+    return _write_json_evaluations(spark, tables_dir, df, "evaluations_with_unusable")

@@ -84,14 +84,14 @@ RERANKERS: dict[str, Scorer] = {
 }
 
 
-def rank_in_row(cands: Column, query: Column, scorer: Scorer) -> Column:
-    """Sort a candidate array by score descending, ties by ``pos``.
+def rank_in_row(cands: Column, query: Column, scorer: Scorer, title: Callable[[Column], Column] = ranker_title) -> Column:
+    """Sort a candidate array by score descending, ties by ``pos``; ``title`` takes the one to score from a candidate.
 
     Returns an array of ``struct(score, c)`` in the new order; no candidate is
     dropped.
     """
     scored = F.transform(cands, lambda c: F.struct(
-        (F.lit(0.0) - scorer(query, ranker_title(c), ranker_snippet(c))).alias("neg"),
+        (F.lit(0.0) - scorer(query, title(c), ranker_snippet(c))).alias("neg"),
         c["pos"].alias("p"), c.alias("c")))
     return F.transform(F.array_sort(scored), lambda x: F.struct(
         (F.lit(0.0) - x["neg"]).alias("score"), x["c"].alias("c")))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permsearch.functions.arrays import explode_rows
-from permsearch.functions.text import is_blank
 from permsearch.functions.variants import (first_object, is_json_null, is_object, json_kind, strict_json,
                                            truthy, truthy_text, vget)
 
@@ -37,31 +36,35 @@ def final_responses(responses: DataFrame, with_body: bool = True) -> DataFrame:
                     *[F.col("final." + c).alias(c) for c in payload]))
 
 
-def hit_struct(e: Column, pos: Column) -> Column:
-    """Display fields of one result entry (a VARIANT object).
+def hit_struct(e: Column, pos: Column, source: Column) -> Column:
+    """Display fields of one result entry, given as a VARIANT object and as its JSON text.
 
     Falsy JSON values give null; non-string values give their compact JSON.
     Passage fields read element 0 of their list only, and only if it is an object.
     """
     dsd = "$.document.derivedStructData"
     sd = "$.document.structData"
-    answers0 = first_object(e, dsd + ".extractive_answers")
-    segments0 = first_object(e, dsd + ".extractive_segments")
-    snippets0 = first_object(e, dsd + ".snippets")
+
+    def field(path: str) -> Column:
+        return truthy_text(vget(e, path), F.get_json_object(source, path))
+
+    def passage(path: str, key: str) -> Column:
+        return truthy_text(vget(first_object(e, path), f"$.{key}"), F.get_json_object(source, f"{path}[0].{key}"))
+
     return F.struct(
         pos.cast("int").alias("pos"),
-        truthy_text(vget(e, "$.document.id")).alias("doc_id"),
-        truthy_text(vget(e, "$.document.name")).alias("name"),
-        truthy_text(vget(e, dsd + ".title")).alias("derived_title"),
-        truthy_text(vget(e, dsd + ".link")).alias("derived_link"),
-        truthy_text(vget(e, sd + ".title")).alias("struct_title"),
-        truthy_text(vget(e, sd + ".link")).alias("struct_link"),
-        truthy_text(vget(e, sd + ".url")).alias("struct_url"),
-        truthy_text(vget(e, sd + ".html_url")).alias("struct_html_url"),
-        truthy_text(vget(e, sd + ".description")).alias("description"),
-        truthy_text(vget(answers0, "$.content")).alias("answer"),
-        truthy_text(vget(segments0, "$.content")).alias("segment"),
-        truthy_text(vget(snippets0, "$.snippet")).alias("snippet"),
+        field("$.document.id").alias("doc_id"),
+        field("$.document.name").alias("name"),
+        field(dsd + ".title").alias("derived_title"),
+        field(dsd + ".link").alias("derived_link"),
+        field(sd + ".title").alias("struct_title"),
+        field(sd + ".link").alias("struct_link"),
+        field(sd + ".url").alias("struct_url"),
+        field(sd + ".html_url").alias("struct_html_url"),
+        field(sd + ".description").alias("description"),
+        passage(dsd + ".extractive_answers", "content").alias("answer"),
+        passage(dsd + ".extractive_segments", "content").alias("segment"),
+        passage(dsd + ".snippets", "snippet").alias("snippet"),
     )
 
 
@@ -99,7 +102,8 @@ def decode_responses(final: DataFrame) -> DataFrame:
              .when(F.exists(F.col("_ents"), lambda x: x["bad"]), F.lit("bad_hit")))
     df = df.withColumn("decode_error", error)
     objects = F.filter(F.col("_ents"), lambda x: x["o"])
-    hits = F.transform(objects, lambda x: hit_struct(x["e"], x["i"]))
+    texts = F.from_json(body, "results array<string>")["results"]  # parsed only for an entry with a value that isn't a string
+    hits = F.transform(objects, lambda x: hit_struct(x["e"], x["i"], F.get(texts, x["i"] - 1)))
     clean = ok_status & F.col("decode_error").isNull()
     return (df.withColumn("n_entries", F.when(clean, F.coalesce(F.size("_arr"), F.lit(0))))
             .withColumn("hits", F.when(clean & F.col("_arr").isNotNull(), hits))
@@ -225,10 +229,6 @@ def pack_responses(requests: DataFrame, hits: DataFrame) -> DataFrame:
     return joined.select("request_id", body.alias("body"))
 
 
-def blank_query(c: Column) -> Column:
-    return is_blank(c)
-
-
 # Reference SQL (DuckDB) for the final attempt of each request.
 LATEST_RESPONSE_ATTEMPT_SQL = """
 WITH r AS (SELECT DISTINCT * FROM search_responses),

@@ -19,16 +19,16 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permsearch.operators.acl import access_class, class_readers
 from permsearch.operators.corpus import DOC_KEY
 from permsearch.operators.retrieval import document_terms, materialised, term_frequencies
+from permsearch.sources.published import announce, newest
 from permsearch.sources.tables import write_and_reload
 
-LOG = "version long, state string, parts array<string>, replaced long"
+LOG = "version long, folder string, parts array<string>, replaced long"
 #: Parts that an index has at most; one more change, and it is built anew in a single part.
 MOST_PARTS = 50
 #: What a citation shows of a document.
@@ -77,14 +77,11 @@ class SearchIndex:
 
 def open_index(spark: SparkSession, path: str) -> SearchIndex | None:
     """The newest version of the index in ``path``, or None where there is none."""
-    try:
-        row = spark.read.schema(LOG).json(f"{path}/log").orderBy(F.desc("version"), "state").first()
-    except AnalysisException:
-        return None
+    row = newest(spark, path, LOG)
     if row is None:
         return None
-    state = {name: spark.read.parquet(f"{path}/states/{row.state}/{name}") for name in ("documents", "readers", "terms", "datastores")}
-    replaced = spark.read.parquet(f"{path}/states/{row.state}/replaced") if row.replaced else None
+    state = {name: spark.read.parquet(f"{path}/states/{row.folder}/{name}") for name in ("documents", "readers", "terms", "datastores")}
+    replaced = spark.read.parquet(f"{path}/states/{row.folder}/replaced") if row.replaced else None
     return SearchIndex(spark, path, row.version, row.parts, **state, replaced=replaced)
 
 
@@ -133,5 +130,5 @@ def synced_index(corpus: DataFrame, path: str) -> SearchIndex:
     keep("datastores", documents.groupBy("datastore_id").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl")))
     n_replaced = keep("replaced", replaced).count() if replaced is not None else 0
     row = (old.version + 1 if old else 1, state, [*(base.parts if base else []), part], n_replaced)
-    spark.createDataFrame([row], LOG).coalesce(1).write.mode("append").json(f"{path}/log")
+    announce(spark, path, row, LOG)
     return open_index(spark, path)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from permsearch import schemas
-from permsearch.operators.evaluate import evaluate_rankers, rerank_judgments
+from permsearch.operators.evaluate import evaluate_rankers, read_judgment_hits, rerank_judgments
 from permsearch.operators.requests import prepare_requests
 from permsearch.operators.responses import explode_responses
 from permsearch.operators.routing import route_requests, unroutable_requests
@@ -176,6 +176,23 @@ def _judgments(spark, rows):
                                  schemas.JUDGMENTS)
 
 
+@pytest.mark.parametrize("falsy", [0, 0.0, False, [], {}, "", None])
+@pytest.mark.parametrize("name, score", [("overlap", 3), ("prefix_tf", 8), ("saturated", 15 + 6 * math.log(2))])
+def test_falsy_titles_give_way_to_the_struct_title(spark, falsy, name, score):
+    entry = {"document": {"derivedStructData": {"title": falsy}, "structData": {"title": "Payroll"}}}
+    found = rerank_judgments(_judgments(spark, [("payroll", "", json.dumps([entry]))]), name).first()
+    assert math.isclose(found.score, score, abs_tol=1e-6)
+
+
+def test_values_that_are_not_strings_keep_their_text(spark):
+    title = '{"b":1,"a":2.0,"c":["x",null]}'
+    entry = '{"document": {"derivedStructData": {"title": %s, "snippets": [{"snippet": 2.50}]}, "structData": {"title": 0}}}' % title
+    found = read_judgment_hits(_judgments(spark, [("q", "", f"[null, {entry}]")])).orderBy("pos").collect()[1]
+    assert (found.derived_title, found.struct_title, found.snippet) == (title, "0", "2.5")
+    hit = explode_responses(spark.createDataFrame([(1, 1, None, 200, None, '{"results": [7, %s]}' % entry)], schemas.SEARCH_RESPONSES)).first()
+    assert (hit.pos, hit.derived_title, hit.struct_title, hit.snippet) == (2, title, None, "2.5")
+
+
 def test_reranker_scores(spark):
     def cand(title=None, snippet=None):
         dsd = {}
