@@ -18,6 +18,9 @@ from permsearch.functions.variants import (first_object, is_json_null, is_object
 HIT_FIELDS = ["doc_id", "name", "derived_title", "derived_link", "struct_title", "struct_link",
               "struct_url", "struct_html_url", "description", "answer", "segment", "snippet"]
 
+# A displayed field whose value is a number, list or object.
+OTHER_VALUE = r'"(?:id|name|title|link|url|html_url|description|content|snippet)"\s*:\s*[-0-9\[{]'
+
 
 def final_responses(responses: DataFrame, with_body: bool = True) -> DataFrame:
     """The highest attempt per request, with attempt statistics.
@@ -36,8 +39,8 @@ def final_responses(responses: DataFrame, with_body: bool = True) -> DataFrame:
                     *[F.col("final." + c).alias(c) for c in payload]))
 
 
-def hit_struct(e: Column, pos: Column, source: Column) -> Column:
-    """Display fields of one result entry, given as a VARIANT object and as its JSON text.
+def hit_struct(e: Column, pos: Column, source: Column | None = None) -> Column:
+    """Display fields of one result entry, given as a VARIANT object and, for values that aren't strings, as its JSON text.
 
     Falsy JSON values give null; non-string values give their compact JSON.
     Passage fields read element 0 of their list only, and only if it is an object.
@@ -46,10 +49,10 @@ def hit_struct(e: Column, pos: Column, source: Column) -> Column:
     sd = "$.document.structData"
 
     def field(path: str) -> Column:
-        return truthy_text(vget(e, path), F.get_json_object(source, path))
+        return truthy_text(vget(e, path), None if source is None else F.get_json_object(source, path))
 
     def passage(path: str, key: str) -> Column:
-        return truthy_text(vget(first_object(e, path), f"$.{key}"), F.get_json_object(source, f"{path}[0].{key}"))
+        return truthy_text(vget(first_object(e, path), f"$.{key}"), None if source is None else F.get_json_object(source, f"{path}[0].{key}"))
 
     return F.struct(
         pos.cast("int").alias("pos"),
@@ -102,8 +105,10 @@ def decode_responses(final: DataFrame) -> DataFrame:
              .when(F.exists(F.col("_ents"), lambda x: x["bad"]), F.lit("bad_hit")))
     df = df.withColumn("decode_error", error)
     objects = F.filter(F.col("_ents"), lambda x: x["o"])
-    texts = F.from_json(body, "results array<string>")["results"]  # parsed only for an entry with a value that isn't a string
-    hits = F.transform(objects, lambda x: hit_struct(x["e"], x["i"], F.get(texts, x["i"] - 1)))
+    texts = F.from_json(body, "results array<string>")["results"]
+    # Few bodies hold a value that isn't a string: only these are parsed once more for its text.
+    hits = (F.when(body.rlike(OTHER_VALUE), F.transform(objects, lambda x: hit_struct(x["e"], x["i"], F.get(texts, x["i"] - 1))))
+            .otherwise(F.transform(objects, lambda x: hit_struct(x["e"], x["i"]))))
     clean = ok_status & F.col("decode_error").isNull()
     return (df.withColumn("n_entries", F.when(clean, F.coalesce(F.size("_arr"), F.lit(0))))
             .withColumn("hits", F.when(clean & F.col("_arr").isNotNull(), hits))
