@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +34,10 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, values: np.ndarray, digits: int) -> WaveletMatrix:
-        planes, ranks, rest = [], [], values.astype(np.uint16 if digits <= 16 else np.uint32)
+        planes, ranks, rest = [], [], values.astype(np.uint16 if digits <= 16 else np.uint32, copy=False)
         blocks = -(-len(values) // BLOCK)
         for digit in reversed(range(digits)):
-            ones = (rest >> digit & 1).astype(bool)
+            ones = (rest & rest.dtype.type(1 << digit)) != 0
             planes.append(np.packbits(ones))
             padded = np.zeros(blocks * BLOCK // 8, np.uint8)
             padded[:len(planes[-1])] = planes[-1]
@@ -137,7 +138,7 @@ def write_shards(documents: DataFrame, vocabulary: str, end_id: int, shard_token
             return pd.DataFrame({"part": [part], "shard": [shard], "before": [before], "doc_ids": [doc_ids], "lengths": [lengths],
                                  "matrix": [WaveletMatrix.build(np.concatenate(ids), digits).to_bytes()]})
 
-        for some in slices(frames, "text", 16_000_000):
+        for some in slices(frames, "text", 24_000_000):
             part = int(some["part"].iloc[0])
             found, ends = encoder.encode(some["text"].tolist())
             found, ends = np.insert(found, ends, end_id), np.append(0, ends + np.arange(1, len(ends) + 1))
@@ -169,17 +170,24 @@ def with_starts(shards: DataFrame) -> DataFrame:
     return shards.join(F.broadcast(parts), "part").withColumn("first", F.col("parts_before") + F.col("before"))
 
 
-def read_documents(shards: DataFrame) -> DataFrame:
-    """One row per document of stored shards: doc_id, start (ids of all documents before it) and token_ids."""
+def read_documents(shards: DataFrame, keep_ids: bool = True) -> DataFrame:
+    """One row per document of stored shards.
+
+    Returns doc_id, start (ids of all documents before it), n_tokens, ids_crc32
+    and, with ``keep_ids``, token_ids (little-endian unsigned 32-bit integers).
+    """
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", token_ids binary" * keep_ids
+
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard in (row for frame in frames for row in frame.itertuples()):
             ids = WaveletMatrix.from_bytes(shard.matrix).values().astype("<u4")
             ends = np.cumsum(shard.lengths)
-            yield pd.DataFrame({"doc_id": pd.array(shard.doc_ids, "Int64") if None in shard.doc_ids else shard.doc_ids,
-                                "start": shard.first + ends - shard.lengths,
-                                "token_ids": [ids[b - n:b].tobytes() for b, n in zip(ends, shard.lengths)]})
+            each = [ids[b - n:b] for b, n in zip(ends, shard.lengths)]
+            found = pd.DataFrame({"doc_id": pd.array(shard.doc_ids, "Int64") if None in shard.doc_ids else shard.doc_ids,
+                                  "start": shard.first + ends - shard.lengths, "n_tokens": shard.lengths, "ids_crc32": list(map(zlib.crc32, each))})
+            yield found.assign(token_ids=[part.tobytes() for part in each]) if keep_ids else found
 
-    return with_starts(shards).mapInPandas(read, "doc_id long, start long, token_ids binary")
+    return with_starts(shards).mapInPandas(read, schema)
 
 
 def find_token(shards: DataFrame, token_id: int) -> DataFrame:
@@ -197,6 +205,4 @@ def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the ids of all documents in wavelet matrices and list what the files hold."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     shards = write_shards(spark.read.parquet(f"{tables_dir}/documents.parquet"), vocabulary, end_id=1)
-    return read_documents(shards).select(
-        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.crc32("token_ids").alias("ids_crc32"))
+    return read_documents(shards, keep_ids=False)

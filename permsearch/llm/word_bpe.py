@@ -25,6 +25,7 @@ LETTERS, NUMBERS, SPACES = r"a-zA-Zªµºß-öø-ɏ", r"0-9²³¹¼-¾", r"\t-\r
 WORD = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
 # Anything else, and what Python alone takes for white space.
 OTHER = re.compile("[^\0-\x1b\x20-ɏ]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class WordEncoder:
@@ -48,7 +49,7 @@ class WordEncoder:
 
     def encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all runs of solid characters, and where each run's ids end; an empty run has none."""
-        words = [WORD.findall(run) for run in runs]
+        words = [[run] if run.isalpha() else WORD.findall(run) for run in runs]
         ids = self.merged.encode_to_numpy(" ".join(word for some in words for word in some) + " ", disallowed_special=())
         ends = np.append(0, np.flatnonzero(self.ends[ids]) + 1)
         return ids, ends[np.cumsum([len(some) for some in words], dtype=np.int64)]
@@ -56,10 +57,12 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where each text's ids end."""
         plain = [t.lower() if t.isascii() else unicodedata.normalize("NFC", t).lower() for t in texts]
-        other = {k: np.array(self.library.encode(texts[k], add_special_tokens=False).ids, np.uint32) for k, t in enumerate(plain) if OTHER.search(t)}
+        other = {k: np.array(self.library.encode(texts[k], add_special_tokens=False).ids, np.uint32)
+                 for k, t in enumerate(plain) if (any(c in t for c in SEPARATORS) if t.isascii() else OTHER.search(t))}
         runs = pc.utf8_split_whitespace(pa.array(["" if k in other else t for k, t in enumerate(plain)], pa.string()))
         distinct = runs.values.dictionary_encode()
         found, found_ends = self.encode_runs(distinct.dictionary.to_pylist())
+        found = found.astype(np.uint16 if self.size <= 1 << 16 else np.uint32)
         sizes, run = np.diff(found_ends, prepend=0).astype(np.int32), distinct.indices.to_numpy()
         ends = np.append(0, np.cumsum(sizes[run]))
         place = np.arange(ends[-1], dtype=np.int32)  # of each id; then among those of the distinct runs

@@ -82,6 +82,7 @@ def test_wavelet_matrix_answers_and_round_trip(spark, documents):
     at, short = 0, []
     for row in got:
         ids = np.frombuffer(row.token_ids, "<u4").tolist()
+        assert (row.n_tokens, row.ids_crc32) == (len(ids), zlib.crc32(row.token_ids))
         assert row.start == at and ids == library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids + [1]
         at += len(ids)
         short += [(row.doc_id, k) for k, i in enumerate(ids) if i == library.token_to_id("short</w>")]
