@@ -11,7 +11,7 @@ distinct candidate document, however many requests retrieved it:
 
 * ``passage_units`` splits the body into words, sentences and lines;
 * ``passage_postings`` inverts them: per (datastore_id, doc_id, term), the
-  set of units holding the term.
+  set of units holding the term, for terms that some query has for the document.
 
 Per hit, the query's distinct terms join those postings on
 (datastore_id, doc_id, term).  As a unit's terms and the query's terms are
@@ -24,10 +24,10 @@ the final join.  No per-hit loop runs over the whole body.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from permsearch.functions.arrays import explode_rows, posexplode_rows
+from permsearch.functions.arrays import explode_rows
 from permsearch.functions.text import distinct_terms, paragraphs, sentences, ws_split
 
 SNIPPET_WORDS = 30
@@ -47,37 +47,34 @@ def passage_units(docs: DataFrame, body: str = "body") -> DataFrame:
             .withColumn("_paras", paragraphs(b)))
 
 
-def window_ids(word_index: str, words: int = SNIPPET_WORDS):
-    """The snippet windows holding word ``word_index``.
+def unit_texts(words: int = SNIPPET_WORDS) -> Column:
+    """All passage units of a document (``passage_units``) as structs of kind, 0-based unit index and text.
 
-    Window ``k`` holds words ``[k*step, k*step + words)`` with
-    ``step = words // 2``; every window starting at or before the word exists.
+    Snippet window ``k`` holds words ``[k*step, k*step + words)`` with
+    ``step = words // 2``; there is a window wherever the body has a word at its start.
     """
     step = max(words // 2, 1)
-    i = F.col(word_index)
-    first = F.greatest(F.lit(0), (F.floor((i - F.lit(words)) / F.lit(step)) + F.lit(1)).cast("int"))
-    last = F.floor(i / F.lit(step)).cast("int")
-    return F.sequence(first, last)
 
+    def tagged(kind: int, texts: Column) -> Column:
+        return F.transform(texts, lambda text, unit: F.struct(F.lit(kind).alias("kind"), unit.alias("unit"), text.alias("text")))
 
-def passage_postings(units: DataFrame, words: int = SNIPPET_WORDS) -> DataFrame:
-    """(datastore_id, doc_id, term, units): the passage units holding each term.
+    starts = F.when(F.size("_words") > 0, F.sequence(F.lit(1), F.size("_words"), F.lit(step))).otherwise(F.array().cast("array<int>"))
+    windows = F.transform(starts, lambda start: F.array_join(F.slice("_words", start, words), " "))
+    return F.concat(tagged(ANSWER, F.col("_sents")), tagged(SEGMENT, F.col("_paras")), tagged(SNIPPET, windows))
+
+
+def passage_postings(units: DataFrame, asked: str, words: int = SNIPPET_WORDS) -> DataFrame:
+    """(datastore_id, doc_id, term, units): the passage units holding each of the terms in the array ``asked``.
 
     The ``units`` column is an array of ``struct(kind, unit)``, ``unit`` being
     the 0-based sentence, line or window index.  The group of a (document, term)
-    is bounded by the document's length.
+    is bounded by the document's length.  Terms that no query has for a
+    document are dropped where its text is read, so that they never move.
     """
-    sent = (posexplode_rows(units, DOC_KEY, "_sents", "unit", "_text")
-            .select(*DOC_KEY, F.lit(ANSWER).alias("kind"), "unit", distinct_terms(F.col("_text")).alias("_t")))
-    para = (posexplode_rows(units, DOC_KEY, "_paras", "unit", "_text")
-            .select(*DOC_KEY, F.lit(SEGMENT).alias("kind"), "unit", distinct_terms(F.col("_text")).alias("_t")))
-    word = posexplode_rows(units, DOC_KEY, "_words", "_i", "_text")
-    win = (explode_rows(word.select(*DOC_KEY, "_text", window_ids("_i", words).alias("_w")),
-                        [*DOC_KEY, "_text"], "_w", "unit")
-           .select(*DOC_KEY, F.lit(SNIPPET).alias("kind"), "unit", distinct_terms(F.col("_text")).alias("_t")))
-    rows = explode_rows(sent.unionByName(para).unionByName(win), [*DOC_KEY, "kind", "unit"], "_t", "term")
-    return (rows.groupBy(*DOC_KEY, "term")
-            .agg(F.collect_set(F.struct("kind", "unit")).alias("units")))
+    texts = explode_rows(units, [*DOC_KEY, asked], unit_texts(words), "_u")
+    held = F.array_intersect(distinct_terms(F.col("_u.text")), asked)
+    rows = explode_rows(texts, [*DOC_KEY, F.struct("_u.kind", "_u.unit").alias("_unit")], held, "term")
+    return rows.groupBy(*DOC_KEY, "term").agg(F.collect_set("_unit").alias("units"))
 
 
 def best_units(hits: DataFrame, postings: DataFrame, qterms: str = "qterms") -> DataFrame:
@@ -100,19 +97,22 @@ def best_units(hits: DataFrame, postings: DataFrame, qterms: str = "qterms") ->
                                         best(SNIPPET).alias("_snippet_unit"))
 
 
-def choose_passages(hits: DataFrame, units: DataFrame, qterms: str = "qterms",
-                    words: int = SNIPPET_WORDS) -> DataFrame:
+def choose_passages(hits: DataFrame, docs: DataFrame, qterms: str = "qterms",
+                    words: int = SNIPPET_WORDS, body: str = "body") -> DataFrame:
     """Add ``answer`` (best sentence), ``segment`` (best line) and ``snippet``
     (best window of ``words`` words) to every hit.
 
     ``hits`` is keyed by (request_id, pos) and carries datastore_id, doc_id and
-    ``qterms``; ``units`` is ``passage_units`` of the hits' documents, one row
-    per document (any other columns it has are kept).  The result has one row
-    per hit, with the documents' columns but without the unit arrays.
+    ``qterms``; ``docs`` holds the hits' documents, one row per document (any
+    other columns it has are kept).  The result has one row per hit, with the
+    documents' columns but without ``body``.
     """
     step = max(words // 2, 1)
-    best = best_units(hits.select(*HIT_KEY, *DOC_KEY, qterms), passage_postings(units, words), qterms)
-    j = hits.join(best, HIT_KEY, "left").join(units, DOC_KEY)
+    asked = explode_rows(hits, DOC_KEY, qterms, "term").groupBy(*DOC_KEY).agg(F.collect_set("term").alias("_asked"))
+    # Bodies are split after the join, as they are smaller than their units.
+    postings = passage_postings(passage_units(docs.select(*DOC_KEY, body).join(asked, DOC_KEY), body), "_asked", words)
+    best = best_units(hits.select(*HIT_KEY, *DOC_KEY, qterms), postings, qterms)
+    j = hits.join(best, HIT_KEY, "left").join(passage_units(docs, body).drop(body), DOC_KEY)
     window = F.array_join(F.slice(F.col("_words"), F.col("_snippet_unit") * F.lit(step) + F.lit(1), words), " ")
     return (j.withColumn("answer", F.try_element_at("_sents", F.col("_answer_unit") + F.lit(1)))
             .withColumn("segment", F.try_element_at("_paras", F.col("_segment_unit") + F.lit(1)))
