@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ class Terms:
 
     def of(self, text: str) -> np.ndarray:
         words = set(WORD.findall(text.lower()))
-        if len(self.known) > 1_000_000:
+        if len(self.known) > 300_000:
             self.known.clear()
         for word in words.difference(self.known):
             terms = {word} | {f"{word[:n]}*" for n in range(3, 9) if len(word) > n}
@@ -128,18 +129,21 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Factoriza
 def train(labelled: DataFrame, most: int = MOST_TEXTS) -> FactorizationMachine:
     """Fit a machine on ``text`` and ``label`` (0 or 1) of up to ``most`` rows, those with the smallest hash of ``doc_id``.
 
-    Rows without a label are left out.  Texts become terms on the executors;
-    the driver receives term numbers only.
+    Rows without a label are left out.  One task fits the machine on these
+    texts, whose number is bounded; the driver receives the machine only.
     """
-    def terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Terms()
+    def fitted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, texts, labels = Terms(), [], []
         for some in slices(frames, "text"):
-            yield pd.DataFrame({"terms": [known.of(t).tobytes() for t in some["text"]], "label": some["label"]})
+            texts += map(known.of, some["text"])
+            labels += some["label"].tolist()
+        known.known.clear()
+        yield pd.DataFrame({"machine": [pickle.dumps(fit(texts, np.array(labels, float)))]})
 
     chosen = (labelled.where("label is not null").select("doc_id", text_or_empty().alias("text"), F.col("label").cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(most))
-    rows = chosen.mapInPandas(terms, "terms binary, label int").toPandas()
-    return fit([np.frombuffer(t, np.int32) for t in rows["terms"]], rows["label"].to_numpy(float))
+    rows = chosen.coalesce(1).mapInPandas(fitted, "machine binary").collect()
+    return pickle.loads(rows[0]["machine"]) if rows else fit([], np.zeros(0))
 
 
 def score(documents: DataFrame, model: FactorizationMachine, name: str = "toxicity") -> DataFrame:

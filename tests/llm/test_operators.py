@@ -277,3 +277,16 @@ def test_no_label_of_a_held_out_document_is_learnt(spark):
     assert len(usual) == 1502 and usual == scores(lambda k, toxic: 1 - toxic if k in held else toxic)
     assert np.mean([(usual[k] >= .5) == toxic for k, _, toxic in posts if k in held]) > .85
     assert toxicity.score(docs.limit(0), toxicity.train_on_labels(docs.limit(0), docs.select("doc_id", F.lit(1).alias("toxic")).limit(0))).count() == 0
+
+
+def test_machine_is_fitted_outside_the_driver(spark, monkeypatch):
+    driver, counts = os.getpid(), toxicity.term_counts
+
+    def counted(texts):
+        assert os.getpid() != driver
+        return counts(texts)
+
+    monkeypatch.setattr(toxicity, "term_counts", counted)
+    labelled = spark.createDataFrame([(k, text, toxic) for k, (text, toxic, _) in enumerate(made_up_posts(300))], "doc_id long, text string, label int")
+    assert toxicity.train(labelled).weights.any()
+    assert not toxicity.train(labelled.where("doc_id < 0")).weights.any()
