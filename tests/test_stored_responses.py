@@ -1,8 +1,13 @@
 """Stored-response jobs against the plain-Python rules, on real and odd tables."""
 
+import re
+
+import pytest
+
 from permsearch import jobs
 
 from . import brute as B
+from .conftest import tables
 
 
 def rows(df):
@@ -90,3 +95,10 @@ def test_pack_round_trip(spark, tables_dir):
     assert again.exceptAll(hits).count() == 0
     assert hits.exceptAll(again).count() == 0
     assert packed.count() == requests.select("request_id").distinct().count()
+
+
+@pytest.mark.parametrize("job", [jobs.format_citations])
+def test_response_bodies_are_parsed_once(spark, job, capsys):
+    job(spark, tables("sf0.01")).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert len(re.findall("parse_?json", plan, re.IGNORECASE)) == 1
