@@ -90,9 +90,11 @@ def rank_in_row(cands: Column, query: Column, scorer: Scorer, title: Callable[[C
     Returns an array of ``struct(score, c)`` in the new order; no candidate is
     dropped.
     """
-    scored = F.transform(cands, lambda c: F.struct(
-        (F.lit(0.0) - scorer(query, title(c), ranker_snippet(c))).alias("neg"),
-        c["pos"].alias("p"), c.alias("c")))
+    # Texts are lower-cased first, once for all terms that are looked for in them.
+    texts = F.transform(cands, lambda c: F.struct(title(c).alias("title"), ranker_snippet(c).alias("snippet"), c.alias("c")))
+    scored = F.transform(texts, lambda x: F.struct(
+        (F.lit(0.0) - scorer(query, x["title"], x["snippet"])).alias("neg"),
+        x["c"]["pos"].alias("p"), x["c"].alias("c")))
     return F.transform(F.array_sort(scored), lambda x: F.struct(
         (F.lit(0.0) - x["neg"]).alias("score"), x["c"].alias("c")))
 

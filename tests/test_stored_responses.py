@@ -97,7 +97,7 @@ def test_pack_round_trip(spark, tables_dir):
     assert packed.count() == requests.select("request_id").distinct().count()
 
 
-@pytest.mark.parametrize("job", [jobs.format_citations])
+@pytest.mark.parametrize("job", [jobs.format_citations, jobs.rerank_top_changes])
 def test_response_bodies_are_parsed_once(spark, job, capsys):
     job(spark, tables("sf0.01")).explain("extended")
     plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
