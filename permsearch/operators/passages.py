@@ -13,13 +13,11 @@ distinct candidate document, however many requests retrieved it:
 * ``passage_postings`` inverts them: per (datastore_id, doc_id, term), the
   set of units holding the term, for terms that some query has for the document.
 
-Per hit, the query's distinct terms join those postings on
-(datastore_id, doc_id, term).  As a unit's terms and the query's terms are
-both distinct, counting the joined rows per unit gives its score, and a
-minimum over (-score, unit) picks the best unit of each kind.  That is an
-equi-join and two hash aggregations, all in generated code, touching only the
-units that match; the chosen texts are then cut from the document's arrays in
-the final join.  No per-hit loop runs over the whole body.
+A document's postings then lie beside its texts, in one row, and each hit joins
+that row on (datastore_id, doc_id).  As a unit's terms and the query's terms are
+both distinct, a unit's score is how often it occurs in the postings of the
+query's terms.  Hits move once, whatever the number of units that match them,
+and no per-hit loop runs over the whole body.
 """
 
 from __future__ import annotations
@@ -32,7 +30,6 @@ from permsearch.functions.text import distinct_terms, paragraphs, sentences, ws_
 
 SNIPPET_WORDS = 30
 DOC_KEY = ["datastore_id", "doc_id"]
-HIT_KEY = ["request_id", "pos"]
 UNIT_COLUMNS = ["_words", "_sents", "_paras"]
 
 # Unit kinds, as small codes in the postings.
@@ -77,24 +74,25 @@ def passage_postings(units: DataFrame, asked: str, words: int = SNIPPET_WORDS) -
     return rows.groupBy(*DOC_KEY, "term").agg(F.collect_set("_unit").alias("units"))
 
 
-def best_units(hits: DataFrame, postings: DataFrame, qterms: str = "qterms") -> DataFrame:
-    """Per hit (request_id, pos): the best unit index of each kind, or null.
+def units_by_term(postings: DataFrame) -> DataFrame:
+    """One row per document: ``_held``, a map from term to the unit indexes that hold it, as one array per kind."""
+    by_kind = F.array(*[F.transform(F.filter("units", lambda u: u["kind"] == kind), lambda u: u["unit"]) for kind in (ANSWER, SEGMENT, SNIPPET)])
+    return postings.groupBy(*DOC_KEY).agg(F.map_from_entries(F.collect_list(F.struct("term", by_kind))).alias("_held"))
 
-    ``hits`` holds request_id, pos, datastore_id, doc_id and the query's
-    distinct terms in ``qterms``.
-    """
-    ht = explode_rows(hits, [*HIT_KEY, *DOC_KEY], qterms, "term")
-    matched = explode_rows(ht.join(postings, [*DOC_KEY, "term"]), HIT_KEY, "units", "_u")
-    scored = (matched.groupBy(*HIT_KEY, F.col("_u.kind").alias("kind"), F.col("_u.unit").alias("unit"))
-              .agg(F.count(F.lit(1)).alias("score")))
 
-    def best(kind: int):
-        ranked = F.struct((-F.col("score")).alias("neg"), F.col("unit").alias("unit"))
-        return F.min(F.when(F.col("kind") == F.lit(kind), ranked))["unit"]
+def best_unit(kind: int, qterms: str) -> Column:
+    """The unit of ``kind`` that holds the most query terms, the earliest of equals, or null; reads ``_held``."""
+    found = F.transform(F.array_intersect(qterms, F.map_keys("_held")), lambda term: F.col("_held")[term][kind])
+
+    def step(best: Column, unit: Column) -> Column:
+        # Equal units follow each other.
+        n = F.when(unit == best["last"], best["n"] + 1).otherwise(1)
+        return F.struct(unit.alias("last"), n.alias("n"), F.greatest(n, best["most"]).alias("most"),
+                        F.when(n > best["most"], unit).otherwise(best["unit"]).alias("unit"))
 
-    return scored.groupBy(*HIT_KEY).agg(best(ANSWER).alias("_answer_unit"),
-                                        best(SEGMENT).alias("_segment_unit"),
-                                        best(SNIPPET).alias("_snippet_unit"))
+    none = F.lit(None).cast("int")
+    start = F.struct(none.alias("last"), F.lit(0).alias("n"), F.lit(0).alias("most"), none.alias("unit"))
+    return F.aggregate(F.sort_array(F.flatten(found)), start, step, lambda best: best["unit"])
 
 
 def choose_passages(hits: DataFrame, docs: DataFrame, qterms: str = "qterms",
@@ -102,7 +100,7 @@ def choose_passages(hits: DataFrame, docs: DataFrame, qterms: str = "qterms",
     """Add ``answer`` (best sentence), ``segment`` (best line) and ``snippet``
     (best window of ``words`` words) to every hit.
 
-    ``hits`` is keyed by (request_id, pos) and carries datastore_id, doc_id and
+    ``hits`` carries datastore_id, doc_id and the query's distinct terms in
     ``qterms``; ``docs`` holds the hits' documents, one row per document (any
     other columns it has are kept).  The result has one row per hit, with the
     documents' columns but without ``body``.
@@ -111,10 +109,10 @@ def choose_passages(hits: DataFrame, docs: DataFrame, qterms: str = "qterms",
     asked = explode_rows(hits, DOC_KEY, qterms, "term").groupBy(*DOC_KEY).agg(F.collect_set("term").alias("_asked"))
     # Bodies are split after the join, as they are smaller than their units.
     postings = passage_postings(passage_units(docs.select(*DOC_KEY, body).join(asked, DOC_KEY), body), "_asked", words)
-    best = best_units(hits.select(*HIT_KEY, *DOC_KEY, qterms), postings, qterms)
-    j = hits.join(best, HIT_KEY, "left").join(passage_units(docs, body).drop(body), DOC_KEY)
-    window = F.array_join(F.slice(F.col("_words"), F.col("_snippet_unit") * F.lit(step) + F.lit(1), words), " ")
-    return (j.withColumn("answer", F.try_element_at("_sents", F.col("_answer_unit") + F.lit(1)))
-            .withColumn("segment", F.try_element_at("_paras", F.col("_segment_unit") + F.lit(1)))
-            .withColumn("snippet", F.when(F.col("_snippet_unit").isNotNull(), window))
-            .drop("_answer_unit", "_segment_unit", "_snippet_unit", *UNIT_COLUMNS))
+    texts = passage_units(docs, body).drop(body).join(units_by_term(postings), DOC_KEY, "left")
+    j = hits.join(texts, DOC_KEY)
+    window = F.slice("_words", best_unit(SNIPPET, qterms) * F.lit(step) + F.lit(1), words)
+    return (j.withColumns({"answer": F.try_element_at("_sents", best_unit(ANSWER, qterms) + F.lit(1)),
+                           "segment": F.try_element_at("_paras", best_unit(SEGMENT, qterms) + F.lit(1)),
+                           "snippet": F.array_join(window, " ")})
+            .drop("_held", *UNIT_COLUMNS))

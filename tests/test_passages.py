@@ -31,3 +31,10 @@ def test_term_frequencies_carry_columns_of_their_documents(spark):
     docs = spark.createDataFrame([("s", "d", "Alpha", "alpha beta", "c")], "datastore_id string, doc_id string, title string, body string, class_id string")
     words = document_terms(docs, "class_id").withColumn("dl", F.size("t"))
     assert sorted((r.term, r.tf, r.dl, r.class_id) for r in term_frequencies(words, "class_id").collect()) == [("alpha", 2, 3, "c"), ("beta", 1, 3, "c")]
+
+
+def test_hits_are_not_dealt_out_by_the_units_that_match_them(spark):
+    docs = spark.createDataFrame([("s", "d", BODY)], "datastore_id string, doc_id string, body string")
+    hits = spark.createDataFrame([(1, 1, "s", "d", ["gamma"])], "request_id long, pos int, datastore_id string, doc_id string, qterms array<string>")
+    plan = choose_passages(hits, docs, words=4)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(datastore_id" in plan and "hashpartitioning(request_id" not in plan
